@@ -108,7 +108,7 @@ def scenario_outcomes(profiles: DataFrame, scenarios=SCENARIOS, days: int = HORI
         ),
     )
     ranked = paths.select(*cols, F.sort_array(summary).alias("ranked"))
-    baseline = F.element_at(F.filter("ranked", lambda s: s["scenario"] == F.lit("baseline")), 1)["final_weight"]
+    baseline = F.try_element_at(F.filter("ranked", lambda s: s["scenario"] == F.lit("baseline")), F.lit(1))["final_weight"]
     ranked = ranked.withColumn("baseline_final", baseline)
     out = ranked.select(*cols, "baseline_final", F.posexplode("ranked").alias("pos", "r"))
     return out.select(
