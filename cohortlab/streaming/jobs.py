@@ -187,21 +187,27 @@ HOURLY_SCHEMA = "window_start TIMESTAMP, submissions BIGINT, rejected BIGINT, pe
 def start_hourly_submissions(submissions: DataFrame, log: str, result: str, checkpoint: str, trigger: dict | None = None):
     """Exact hourly counts by event time, however late a row arrives.
 
-    Each micro-batch appends its slim events to a log partitioned by hour and
-    then recomputes only the hours it touched from that log, overwriting
-    those hours of the result. Replaying a batch rewrites the same log
-    folder, so counts are never doubled; a late row simply re-opens its hour.
+    Each micro-batch appends its slim events to a log partitioned by event
+    day, then recomputes the hours of the days it touched from that log and
+    appends them to a keyed update log of hourly rows (the newest batch wins
+    per hour). Replaying a batch rewrites the same folders, so counts are
+    never doubled; a late row simply re-opens its day.
     """
     hour_id = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)).cast("long")
     slim = check_submissions(drop_resent(submissions)).select(
-        "event_id", "person_id", hour_id.alias("hour_id"), (~F.col("accepted")).alias("rejected")
+        "event_id",
+        "person_id",
+        hour_id.alias("hour_id"),
+        F.floor(hour_id / F.lit(24)).cast("long").alias("day_id"),
+        (~F.col("accepted")).alias("rejected"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.write.mode("overwrite").partitionBy("hour_id").parquet(batch_folder(log, batch_id))
-        touched = batch.select("hour_id").distinct()
-        events = batch.sparkSession.read.parquet(log).join(F.broadcast(touched), "hour_id", "left_semi")
+        # Cluster by day first: one file per day folder instead of one per task and day.
+        batch.repartition("day_id").write.mode("overwrite").partitionBy("day_id").parquet(batch_folder(log, batch_id))
+        touched = batch.select("day_id").distinct()
+        events = batch.sparkSession.read.parquet(log).join(F.broadcast(touched), "day_id", "left_semi")
         per_event = events.groupBy("hour_id", "event_id").agg(
             F.max("person_id").alias("person_id"), F.max("rejected").alias("rejected")
         )
@@ -210,15 +216,18 @@ def start_hourly_submissions(submissions: DataFrame, log: str, result: str, chec
             F.count_if("rejected").alias("rejected"),
             F.count_distinct("person_id").alias("people"),
         )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_id").parquet(result)
+        write_batch(counts, result, batch_id)
         batch.unpersist()
 
     return _run(slim.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
+HOURLY_RESULT_SCHEMA = "hour_id BIGINT, submissions BIGINT, rejected BIGINT, people BIGINT"
+
+
 def read_hourly(spark: SparkSession, result: str) -> DataFrame:
-    df = spark.read.parquet(result)
-    start = F.timestamp_micros(F.col("hour_id").cast("long") * F.lit(MICROS_PER_HOUR))
+    df = latest_per_key(spark, result, ["hour_id"], HOURLY_RESULT_SCHEMA)
+    start = F.timestamp_micros(F.col("hour_id") * F.lit(MICROS_PER_HOUR))
     return df.select(start.alias("window_start"), "submissions", "rejected", "people")
 
 
