@@ -237,3 +237,40 @@ def profile_history(submissions: DataFrame) -> DataFrame:
         F.col("_next").isNull().alias("is_current"),
         *FORM_COLUMNS,
     )
+
+
+def weight_trend(submissions: DataFrame) -> DataFrame:
+    """Least-squares weight slope (kg per week) per person over accepted submissions.
+
+    ``regr_slope`` is an algebraic aggregate (sums of x, y, xy, xx), so it
+    combines map-side like a count and needs no per-person sort.
+    """
+    acc = accepted_submissions(submissions).withColumn(
+        "weeks", F.unix_micros("ts") / F.lit(7 * 86_400 * 1_000_000)
+    )
+    per = acc.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope("weight", "weeks").alias("kg_per_week"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return per.withColumn("kg_per_week", F.when(F.col("n") >= 2, F.col("kg_per_week")))
+
+
+def repair_effect(submissions: DataFrame) -> DataFrame:
+    """Per form field: submissions whose value repair changes, and how many of those repair rescues.
+
+    A rescued submission is rejected as stored but accepted once repaired.
+    """
+    from cohortlab.operators.intake import repair_fields, violations_of
+
+    events = submissions.select("event_id", *FORM_COLUMNS).dropDuplicates(["event_id"])
+    raw = events.withColumns({f"_raw_{c}": F.col(c) for c in FORM_COLUMNS}).withColumn("_v0", violations_of())
+    fixed = repair_fields(raw).withColumn("_rescued", (F.size("_v0") > 0) & (F.size(violations_of()) == 0))
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_raw_{c}")), F.lit(c)) for c in FORM_COLUMNS])
+    )
+    per_field = fixed.select(F.explode(changed).alias("field"), "_rescued").groupBy("field").agg(
+        F.count(F.lit(1)).alias("changed"), F.count_if("_rescued").alias("rescued")
+    )
+    return per_field

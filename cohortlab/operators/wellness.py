@@ -215,3 +215,11 @@ def stress_linear_model(wellness: DataFrame) -> DataFrame:
         [(t, c, int(summary.numInstances), float(summary.r2)) for t, c in terms],
         "term string, coefficient double, n bigint, r2 double",
     )
+
+
+def progress_by_stress_tier(latest: DataFrame, progress: DataFrame) -> DataFrame:
+    """Program completion per track by the person's latest stress tier (people with check-ins only)."""
+    j = progress.join(latest.select("person_id", "tier"), "person_id", "inner")
+    return j.groupBy("tier", "track").agg(
+        F.count(F.lit(1)).alias("people"), F.avg("completion_rate").alias("mean_completion")
+    )

@@ -291,3 +291,33 @@ versions AS (SELECT * FROM seq WHERE prev IS NULL OR prev IS DISTINCT FROM struc
 h AS (SELECT *, lead(ts) OVER (PARTITION BY person_id ORDER BY ts, event_id) AS valid_to FROM versions)
 SELECT person_id, event_id, ts AS valid_from, valid_to, valid_to IS NULL AS is_current, {FORM} FROM h
 """
+
+
+def weight_trend_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's weight slope in kg per week over accepted submissions."""
+    return ops.weight_trend(submissions(spark, root))
+
+
+WEIGHT_TREND_PER_PERSON_SQL = f"""
+WITH {_ACCEPTED_CTES}
+SELECT person_id, count(*) AS n,
+       CASE WHEN count(*) >= 2 THEN regr_slope(weight, epoch_us(ts) / 604800000000.0) END AS kg_per_week,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM accepted GROUP BY person_id
+"""
+
+
+def profile_repair_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per field, how many stored submissions the form's repair changes and how many it rescues."""
+    return ops.repair_effect(submissions(spark, root))
+
+
+PROFILE_REPAIR_EFFECT_SQL = f"""
+WITH {q.EVENTS_CTE}, {REPAIRED_CTE},
+v AS (SELECT e.event_id, len({q.violations('e.')}) > 0 AND len({q.violations('r.')}) = 0 AS rescued,
+      [x FOR x IN [{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in FORM_COLUMNS)}]
+       IF x IS NOT NULL] AS changed
+      FROM events e JOIN repaired r USING (event_id)),
+f AS (SELECT unnest(changed) AS field, rescued FROM v)
+SELECT field, count(*) AS changed, count(*) FILTER (WHERE rescued) AS rescued FROM f GROUP BY field
+"""

@@ -133,3 +133,22 @@ SELECT plan_id, person_id, CAST(k AS INTEGER) AS seq,
        array_to_string(list_concat([regexp_replace(block[1], '^Day [0-9]+:[ \t]*', '')], block[2:]), chr(10)) AS body
 FROM blk
 """
+
+
+def stress_vs_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Mean program completion per track by latest stress tier."""
+    from cohortlab.operators.progress import box_states, progress_summary
+
+    latest = ops.latest_responses(_wellness(spark, root))
+    progress = progress_summary(box_states(read_table(spark, root, "checkins")))
+    return ops.progress_by_stress_tier(latest, progress)
+
+
+STRESS_VS_PROGRESS_SQL = f"""
+WITH {LATEST_CTE},
+boxes AS (SELECT person_id, lower(trim(track)) AS track, plan_day, arg_max(done, (ts, event_id)) AS done
+          FROM checkins WHERE lower(trim(track)) IN ('stress', 'habit') AND plan_day BETWEEN 1 AND 7 GROUP BY ALL),
+prog AS (SELECT person_id, track, count(*) FILTER (WHERE done) / 7.0 AS completion_rate FROM boxes GROUP BY ALL)
+SELECT {_TIER} AS tier, track, count(*) AS people, avg(completion_rate) AS mean_completion
+FROM prog JOIN lr USING (person_id) GROUP BY ALL
+"""
