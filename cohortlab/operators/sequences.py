@@ -2,14 +2,16 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to
 one task; a shared kiosk account holding a tenth of all events would make that
-task the whole job. These helpers split each key's timeline into time buckets
-(an hour by default): rows are ordered inside ``(key, bucket)`` partitions, and
-what crosses a bucket boundary (a running offset, the previous or next row) is
-taken from a small per-bucket summary windowed by key. The summary has at most
-one row per key and bucket, so even the hottest key stays small there.
+task the whole job. Here each key's timeline is cut into time buckets (an
+hour by default) and rows are ordered inside ``(key, bucket)`` partitions by
+one window pass, which also yields each bucket's row count and its first and
+last rows. What crosses a bucket boundary (the running offset, the previous
+or next row) comes from a per-bucket summary with one row per key and bucket,
+windowed by key and joined back. Only that summary is shuffled by key, so even
+the hottest key stays small there.
 
 The bucket expression must never decrease along the ordering (a truncation of
-its leading timestamp does this).
+the leading timestamp does this), and the ordering must be total.
 """
 
 from __future__ import annotations
@@ -28,57 +30,71 @@ def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def ordinal(df: DataFrame, key, order: list[str], bucket: Column, name: str = "n") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its key, by ``order``.
-
-    Equals ``row_number()`` over ``partitionBy(key).orderBy(*order)`` when the
-    ordering is total.
-    """
-    keys = _keys(key)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (
-        b.withColumn("_rn", F.row_number().over(inside))
-        .join(offsets, [*keys, "_bucket"], "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_offset", "_rn")
-    )
-
-
-def with_neighbours(
+def in_order(
     df: DataFrame,
     key,
     order: list[str],
     bucket: Column,
-    values: list[str],
-    prev: str | None = "prev",
-    next_: str | None = "next",
+    values: list[str] | None = None,
+    number: str | None = None,
+    prev: str | None = None,
+    next_: str | None = None,
 ) -> DataFrame:
-    """Add structs of ``values`` from the previous and next row of the same key.
+    """Add, per key in ``order``: the 1-based position (``number``) and the
+    previous and next rows' ``values`` as structs (``prev``, ``next_``).
 
-    Equals ``lag``/``lead`` of ``struct(*values)`` over
-    ``partitionBy(key).orderBy(*order)`` when the ordering is total.
+    Equals ``row_number()``, ``lag(struct(values))`` and ``lead(...)`` over
+    ``partitionBy(key).orderBy(*order)``.
     """
     keys = _keys(key)
-    b = df.withColumn("_bucket", bucket).withColumn("_v", F.struct(*values)).withColumn("_o", F.struct(*order))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    b = b.withColumn("_p", F.lag("_v").over(inside)).withColumn("_n", F.lead("_v").over(inside))
-    summary = b.groupBy(*keys, "_bucket").agg(
-        F.max_by("_v", "_o").alias("_last"), F.min_by("_v", "_o").alias("_first")
-    )
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    b = df.withColumn("_bucket", bucket).withColumn("_rn", F.row_number().over(inside))
+    summary_cols = [F.count(F.lit(1)).over(whole).alias("_cnt")]
+    if values:
+        v = F.struct(*values)
+        b = b.withColumn("_v", v)
+        if prev:
+            b = b.withColumn("_p", F.lag("_v").over(inside))
+        if next_:
+            b = b.withColumn("_n", F.lead("_v").over(inside))
+        summary_cols += [F.first("_v").over(whole).alias("_first"), F.last("_v").over(whole).alias("_last")]
+    b = b.select("*", *summary_cols)
+
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.select(
+    summary = b.filter(F.col("_rn") == 1).select(
         *keys,
         "_bucket",
-        F.lag("_last").over(across).alias("_bp"),
-        F.lead("_first").over(across).alias("_bn"),
+        F.coalesce(
+            F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        *([F.lag("_last").over(across).alias("_bp")] if values and prev else []),
+        *([F.lead("_first").over(across).alias("_bn")] if values and next_ else []),
     )
     out = b.join(summary, [*keys, "_bucket"], "inner")
-    if prev:
+    if number:
+        out = out.withColumn(number, (F.col("_offset") + F.col("_rn")).cast("long"))
+    if values and prev:
         out = out.withColumn(prev, F.coalesce("_p", "_bp"))
-    if next_:
+    if values and next_:
         out = out.withColumn(next_, F.coalesce("_n", "_bn"))
-    return out.drop("_bucket", "_v", "_o", "_p", "_n", "_bp", "_bn")
+    internal = ["_bucket", "_rn", "_cnt", "_v", "_p", "_n", "_first", "_last", "_offset", "_bp", "_bn"]
+    return out.drop(*[c for c in internal if c in out.columns])
+
+
+def ordinal(df: DataFrame, key, order: list[str], bucket: Column, name: str = "n") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its key, by ``order``."""
+    return in_order(df, key, order, bucket, number=name)
+
+
+def with_neighbours(
+    df: DataFrame,
+    key,
+    order: list[str],
+    bucket: Column,
+    values: list[str],
+    prev: str | None = "prev",
+    next_: str | None = "next",
+) -> DataFrame:
+    """Add structs of ``values`` from the previous and next row of the same key."""
+    return in_order(df, key, order, bucket, values=values, prev=prev, next_=next_)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.sequences import hour_bucket, ordinal, with_neighbours
+from cohortlab.operators.sequences import hour_bucket, in_order, ordinal
 
 ROTATION = 20  # the app rotates through 20 tips
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -52,25 +52,35 @@ def tip_reach(rotation: DataFrame, tips: DataFrame) -> DataFrame:
 def click_sessions(clicks: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Sessions of each person's clicks, split where more than the gap passes between clicks.
 
-    Session starts and ends are found from each click's neighbours; the k-th
-    start pairs with the k-th end, and the click count follows from the two
-    clicks' positions.
+    Each click learns its position and its neighbours' times in one ordered
+    pass; a click starts a session after a long gap and ends one before a
+    long gap. Among those boundary clicks, a start's session ends at itself
+    or at the next boundary click, and the click count follows from the two
+    positions.
     """
-    bucket = hour_bucket("ts")
-    numbered = numbered_clicks(clicks)
-    near = with_neighbours(numbered, "person_id", ORDER, bucket, ["ts"], prev="prev", next_="next")
+    near = in_order(
+        distinct_clicks(clicks), "person_id", ORDER, hour_bucket("ts"), values=["ts"], number="n", prev="p", next_="q"
+    )
 
     def gap(a, b):
         return (F.unix_micros(b) - F.unix_micros(a)) > F.lit(gap_micros)
 
-    starts = near.filter(F.col("prev").isNull() | gap(F.col("prev.ts"), F.col("ts")))
-    ends = near.filter(F.col("next").isNull() | gap(F.col("ts"), F.col("next.ts")))
-    starts = ordinal(starts.select("person_id", "ts", "event_id", "n"), "person_id", ORDER, hour_bucket("ts"), "k")
-    ends = ordinal(ends.select("person_id", "ts", "event_id", "n"), "person_id", ORDER, hour_bucket("ts"), "k")
-    s = starts.select("person_id", "k", F.col("ts").alias("session_start"), F.col("n").alias("n_start"))
-    e = ends.select("person_id", "k", F.col("ts").alias("session_end"), F.col("n").alias("n_end"))
-    return s.join(e, ["person_id", "k"], "inner").select(
-        "person_id", "session_start", "session_end", (F.col("n_end") - F.col("n_start") + 1).alias("clicks")
+    flagged = near.select(
+        "person_id",
+        "event_id",
+        "ts",
+        "n",
+        (F.col("p").isNull() | gap(F.col("p.ts"), F.col("ts"))).alias("is_start"),
+        (F.col("q").isNull() | gap(F.col("ts"), F.col("q.ts"))).alias("is_end"),
+    )
+    bounds = flagged.filter(F.col("is_start") | F.col("is_end"))
+    paired = in_order(bounds, "person_id", ORDER, hour_bucket("ts"), values=["ts", "n"], next_="nb")
+    starts = paired.filter("is_start")
+    return starts.select(
+        "person_id",
+        F.col("ts").alias("session_start"),
+        F.when(F.col("is_end"), F.col("ts")).otherwise(F.col("nb.ts")).alias("session_end"),
+        F.when(F.col("is_end"), F.lit(1)).otherwise(F.col("nb.n") - F.col("n") + 1).cast("long").alias("clicks"),
     )
 
 
