@@ -33,20 +33,27 @@ def build_session(master: str | None = None, app_name: str = "cohortlab", conf:
     return spark
 
 
+WORK_DIR_KEY = "cohortlab.work.dir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, models, stream checkpoints and sinks.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) does this create a private folder and register it.
+    none (a local run) does this create a private folder and register it as
+    the checkpoint folder. The choice is remembered on the session so every
+    job of the session uses the same folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    chosen = spark.conf.get(WORK_DIR_KEY, None)
+    if chosen:
+        return chosen
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="cohortlab-work-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    configured = configured.rstrip("/")
+    spark.conf.set(WORK_DIR_KEY, configured)
+    return configured
 
 
 def fresh_subdir(spark: SparkSession, name: str) -> str:

@@ -40,7 +40,6 @@ def test_approx_daily_people_within_bounds(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_bmi_quantile_ranks_within_one_percent(spark, request, folder):
     root = request.getfixturevalue(folder)
-    from cohortlab.plans.profiles import SUBMISSION_INTAKE_STRICT_SQL  # noqa: F401
 
     con = duck(root)
     got = P.bmi_quantiles_approx(spark, root).collect()
