@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.functions.columns import blank_to_null, canonical_member, is_bad_number
 from cohortlab.schema import (
@@ -189,3 +190,33 @@ def conflicting_rows(cleaned: DataFrame) -> DataFrame:
 
     differing = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in fields]))
     return per_person.select("person_id", "n_rows", differing.alias("fields"))
+
+
+def conform_profiles(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Project raw rows onto their keys and the 18 typed form fields.
+
+    A missing column becomes NULL. A value that does not convert to the
+    field's type becomes NULL and its field name is listed in
+    ``cast_failures`` (form order), so a failed conversion can reject the row
+    instead of silently passing as "not answered".
+    """
+    present = set(raw.columns)
+    typed, failures = [], []
+    for f in FORM_FIELDS:
+        if f.name not in present:
+            typed.append(F.lit(None).cast(f.dtype).alias(f.name))
+            continue
+        src = F.col(f.name)
+        if f.is_text:
+            cast = src.cast("string")
+        else:
+            # Strings must be plain numbers; a double given for an integer field must be whole.
+            as_double = src.try_cast("double")
+            if isinstance(f.dtype, T.IntegerType):
+                cast = F.when(as_double == F.floor(as_double), as_double.try_cast(f.dtype))
+            else:
+                cast = as_double
+        typed.append(cast.alias(f.name))
+        failures.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f.name)))
+    out = raw.select(*keys, *typed, F.array_compact(F.array(*failures)).alias("cast_failures"))
+    return out

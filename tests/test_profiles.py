@@ -74,3 +74,17 @@ def test_history_intervals_do_not_overlap(spark, sf001):
     per = h.groupBy("person_id").agg(F.count_if("is_current").alias("c"))
     assert per.filter("c != 1").count() == 0
     assert h.filter(F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("valid_from"))).count() == 0
+
+
+def test_conform_records_failed_casts_and_missing_columns(spark):
+    from cohortlab.operators.intake import conform_profiles
+
+    # Raw rows made up for the test: text numbers, a fractional count, a missing column.
+    raw = spark.createDataFrame(
+        [(1, "Male", "31", "172.5", "2.7"), (2, "Female", "x", "abc", "3")],
+        "event_id long, gender string, age string, height string, fcvc string",
+    )
+    got = {r.event_id: r for r in conform_profiles(raw, ["event_id"]).collect()}
+    assert got[1].age == 31 and got[1].height == 172.5 and got[1].fcvc is None and got[1].goal is None
+    assert got[1].cast_failures == ["fcvc"]
+    assert got[2].cast_failures == ["age", "height"] and got[2].fcvc == 3
