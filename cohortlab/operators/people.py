@@ -12,7 +12,7 @@ WIDE_COLUMNS = ["bmi", "obesity_level", "diet", "stress", "stress_done", "habit_
 
 def person_360(
     metrics: DataFrame, labels: DataFrame, preferences: DataFrame, latest_stress: DataFrame,
-    progress: DataFrame, checkins: DataFrame,
+    progress: DataFrame, checkins: DataFrame, outcomes: DataFrame, wellness: DataFrame,
 ) -> DataFrame:
     """Combine per-person facts from six sources with one union and one aggregation.
 
@@ -42,6 +42,9 @@ def person_360(
             habit_done=F.when(F.col("track") == "habit", F.col("days_done")),
         ),
         part(checkins, has_checkins=F.lit(True)),
+        # Presence only: people with outcome or survey rows but no usable label or rating.
+        part(outcomes),
+        part(wellness),
     ]
     parts = [p.select("person_id", *[F.col(c).cast(t).alias(c) for c, t in typed.items()]) for p in parts]
     union = parts[0]

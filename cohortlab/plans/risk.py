@@ -120,13 +120,17 @@ def risk_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
 def person_profile_360(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per person: BMI, label, diet, latest stress and program progress."""
     checkins = read_table(spark, root, "checkins")
+    outcomes = read_table(spark, root, "outcomes")
+    wellness = read_table(spark, root, "wellness")
     return people.person_360(
         body_metrics(current(spark, root)),
-        current_labels(read_table(spark, root, "outcomes")),
+        current_labels(outcomes),
         read_table(spark, root, "preferences"),
-        latest_responses(read_table(spark, root, "wellness")),
+        latest_responses(wellness),
         progress_summary(box_states(checkins)),
         checkins,
+        outcomes,
+        wellness,
     )
 
 

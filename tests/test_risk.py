@@ -94,3 +94,21 @@ def test_feature_importance_and_segments(spark, sf001):
     from cohortlab.operators.intake import single_row_people
 
     assert sum(r.people for r in seg) == single_row_people(cohorts.cleaned_attributes(spark, sf001)).count()
+
+
+def test_person_360_lists_people_seen_only_in_raw_rows(spark):
+    from cohortlab.operators import people
+
+    # Rows made up for the test: person 5 has only an unlabelled outcome, person 6 only an unrated survey.
+    empty = spark.createDataFrame([], "person_id long")
+    outcomes = spark.createDataFrame([(5, None)], "person_id long, obesity_level int")
+    wellness = spark.createDataFrame([(6, None)], "person_id long, stress int")
+    got = people.person_360(
+        spark.createDataFrame([], "person_id long, bmi double"),
+        spark.createDataFrame([], "person_id long, obesity_level int"),
+        spark.createDataFrame([], "person_id long, diet string"),
+        spark.createDataFrame([], "person_id long, latest_stress int"),
+        spark.createDataFrame([], "person_id long, track string, days_done long"),
+        empty, outcomes, wellness,
+    )
+    assert sorted(r.person_id for r in got.collect()) == [5, 6]
