@@ -3,7 +3,8 @@
 The accepted submissions, partitioned by submit day, are the ledger every
 derived table is recomputed from. A load appends only events not already in
 the ledger (checked on the days the batch touches), then recomputes the
-derived rows of exactly the people the batch touches and upserts them. Every
+derived rows of exactly the people the batch touches and upserts them into
+tables bucketed by person, rewriting only the buckets those people fall in. Every
 step is a function of the ledger, so rerunning a load, or running it after a
 failure at any point, leaves the same tables; a late, older submission can
 never displace a newer one.
@@ -71,15 +72,35 @@ def _ledger(spark: SparkSession, accepted_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(accepted_path)
 
 
-def _upsert(spark: SparkSession, path: str, updated: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``touched`` keys at ``path`` by ``updated``; keep everyone else's."""
+PERSON_BUCKETS = 64
+
+
+def person_bucket(buckets: int = PERSON_BUCKETS):
+    return F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int")
+
+
+def _upsert(spark: SparkSession, path: str, updated: DataFrame, touched: DataFrame, buckets: int = PERSON_BUCKETS) -> DataFrame:
+    """Replace the rows of ``touched`` people at ``path`` by ``updated``; keep everyone else's.
+
+    The table is partitioned by a hash bucket of person_id, and only the
+    buckets holding touched people are read, merged and overwritten (dynamic
+    partition overwrite); all other buckets are left as they are.
+    """
+    updated = updated.withColumn("bucket", person_bucket(buckets))
     if _exists(spark, path):
-        kept = spark.read.parquet(path).join(touched, keys[:1], "left_anti")
+        hit = touched.select(person_bucket(buckets).alias("bucket")).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(hit), "bucket", "left_semi")
+        kept = stored.join(touched, "person_id", "left_anti")
         table = _cut(kept.unionByName(updated))
     else:
         table = _cut(updated)
-    table.write.mode("overwrite").parquet(path)
-    return table
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    return table.drop("bucket")
+
+
+def read_maintained(spark: SparkSession, path: str) -> DataFrame:
+    """A maintained table without its bucket column."""
+    return spark.read.parquet(path).drop("bucket")
 
 
 def merge_current_profiles(
@@ -89,7 +110,7 @@ def merge_current_profiles(
     load_submissions(spark, submissions, accepted_path, quarantine_path)
     touched = submissions.select("person_id").distinct()
     ledger = _ledger(spark, accepted_path).join(touched, "person_id", "left_semi")
-    return _upsert(spark, profiles_path, _current(ledger), touched, ["person_id"])
+    return _upsert(spark, profiles_path, _current(ledger), touched)
 
 
 def merge_profile_history(
@@ -103,4 +124,4 @@ def merge_profile_history(
     load_submissions(spark, submissions, accepted_path, quarantine_path)
     touched = submissions.select("person_id").distinct()
     ledger = _ledger(spark, accepted_path).join(touched, "person_id", "left_semi")
-    return _upsert(spark, history_path, _history(ledger), touched, ["person_id"])
+    return _upsert(spark, history_path, _history(ledger), touched)

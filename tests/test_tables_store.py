@@ -22,9 +22,9 @@ def test_upsert_in_batches_equals_batch_result_and_is_rerunnable(spark, odd, scr
     for batch in (newer, older, older, newer):  # the last two are reruns
         T.merge_current_profiles(spark, batch, acc, quar, prof)
         T.merge_profile_history(spark, batch, acc2, quar2, hist)
-    got = spark.read.parquet(prof).select(*P.current_profiles(spark, odd).columns)
+    got = T.read_maintained(spark, prof).select(*P.current_profiles(spark, odd).columns)
     assert _rows(got, "person_id") == _rows(P.current_profiles(spark, odd), "person_id")
-    got_h = spark.read.parquet(hist).select(*P.profile_history_scd2(spark, odd).columns)
+    got_h = T.read_maintained(spark, hist).select(*P.profile_history_scd2(spark, odd).columns)
     assert _rows(got_h, "person_id") == _rows(P.profile_history_scd2(spark, odd), "person_id")
     accepted = spark.read.parquet(acc)
     rejected = spark.read.parquet(quar)
