@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import blank_to_null, canonical_member, is_bad_number
+from cohortlab.functions.columns import canonical_member, is_bad_number
 from cohortlab.schema import (
     ATTRIBUTE_COLUMNS,
     FIELD_BY_NAME,

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import in_range
 from cohortlab.operators import cohorts as ops
 from cohortlab.operators.intake import clean_attributes, conflicting_rows
 from cohortlab.plans import sqltext as q
-from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME
+from cohortlab.schema import ATTRIBUTE_COLUMNS
 from cohortlab.sources.tables import read_table
 
 

@@ -8,13 +8,13 @@ plain column expressions, so it runs in whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME
 
 HEADER = ",".join(ATTRIBUTE_COLUMNS)
-BOM = "﻿"
+BOM = "\ufeff"
 
 # One field per match: a double-quoted field ("" is an escaped quote) or a run
 # of non-commas, each preceded by a comma (one is prepended to the line).
@@ -28,14 +28,24 @@ INTEGER_TYPES = {"person_id": "bigint"}
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of the CSV files under ``path``: file_name, line_no (1-based), line.
 
-    Each file is read whole (uploaded files are small), split at LF, and
-    numbered; a CR before the LF stays on the line for the parser to drop.
+    Files are read as text in ordinary splits, so one large file is spread
+    over many tasks. Each line's number is its position inside its split
+    plus the lines of the file's earlier splits, taken from a per-split count
+    (one row per split). Lines end at LF; a CR before it stays for the parser.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    per_split = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_path", "_block").orderBy("_seq")
+    numbered = raw.withColumn("_rn", F.row_number().over(within)).join(offsets, ["_path", "_block"], "inner")
+    return numbered.select("file_name", (F.col("_offset") + F.col("_rn")).cast("long").alias("line_no"), "line")
 
 
 def _strip_bom_and_cr(line: Column) -> Column:

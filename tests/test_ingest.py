@@ -63,3 +63,19 @@ def test_sql_explore_binds_parameters(spark, sf001):
     narrow = P.sql_explore(spark, sf001, args={"min_age": 40, "max_age": 49})
     total = df.agg(F.sum("people")).first()[0]
     assert total > 0 and narrow.agg(F.sum("people")).first()[0] < total
+
+
+def test_line_numbers_survive_split_reading(spark, scratch):
+    src = os.path.join(scratch, "big")
+    os.makedirs(src)
+    n = 30_000
+    with open(os.path.join(src, "big.csv"), "w") as f:
+        f.write("h\n" + "".join(f"{i},row\r\n" for i in range(2, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(src).rdd.getNumPartitions() > 1  # the file is read in several splits
+        got = csv_ingest.read_csv_lines(spark, src).select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == n
+    assert all(r.line == ("h" if r.line_no == 1 else f"{r.line_no},row\r") for r in got)
