@@ -274,3 +274,12 @@ def repair_effect(submissions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("changed"), F.count_if("_rescued").alias("rescued")
     )
     return per_field
+
+
+def goal_attainment(profiles: DataFrame, tolerance_kg: float = 1.0) -> DataFrame:
+    """Per gender and decade of age: people whose current weight is within ``tolerance_kg`` of their goal."""
+    band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("int")
+    near = F.abs(F.col("weight") - F.col("desired_weight")) <= F.lit(tolerance_kg)
+    return profiles.groupBy("gender", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(near).alias("attained")
+    ).withColumn("share", F.col("attained") / F.col("people"))

@@ -94,3 +94,19 @@ def streaks(boxes: DataFrame, days: int = PLAN_DAYS) -> DataFrame:
         runs["best"].cast("int").alias("longest_streak"),
         first_missing.cast("int").alias("first_incomplete_day"),
     )
+
+
+# Engagement bands by number of distinct tip clicks: lower bound and label.
+CLICK_BANDS = ((0, "0"), (1, "1-4"), (5, "5-19"), (20, "20+"))
+
+
+def progress_by_tip_engagement(progress: DataFrame, clicks_per_person: DataFrame) -> DataFrame:
+    """Mean program completion per track by how many tips the person has read (people with check-ins)."""
+    j = progress.join(clicks_per_person, "person_id", "left").withColumn("clicks", F.coalesce("clicks", F.lit(0)))
+    ordered = sorted(CLICK_BANDS, reverse=True)
+    band = F.when(F.col("clicks") >= ordered[0][0], F.lit(ordered[0][1]))
+    for lo, label in ordered[1:]:
+        band = band.when(F.col("clicks") >= lo, F.lit(label))
+    return j.groupBy(band.alias("engagement"), "track").agg(
+        F.count(F.lit(1)).alias("people"), F.avg("completion_rate").alias("mean_completion")
+    )

@@ -163,3 +163,20 @@ j AS (SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INTEGER) AS wee
       FROM w JOIN f USING (person_id) WHERE w.week >= f.cohort_week)
 SELECT j.cohort_week, week_offset, cohort_size, count(*) AS retained FROM j JOIN sz USING (cohort_week) GROUP BY ALL
 """
+
+
+def tip_engagement_vs_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Mean program completion per track by the number of tips a person has read."""
+    clicks = tips.cursor_state(read_table(spark, root, "tip_clicks")).select("person_id", "clicks")
+    return progress.progress_by_tip_engagement(progress.progress_summary(_boxes(spark, root)), clicks)
+
+
+TIP_ENGAGEMENT_VS_PROGRESS_SQL = f"""
+WITH {BOXES_CTE},
+prog AS (SELECT person_id, track, count(*) FILTER (WHERE done) / 7.0 AS completion_rate FROM boxes GROUP BY ALL),
+c AS (SELECT person_id, count(DISTINCT event_id) AS clicks FROM tip_clicks GROUP BY person_id),
+j AS (SELECT p.track, p.completion_rate, coalesce(c.clicks, 0) AS clicks FROM prog p LEFT JOIN c USING (person_id))
+SELECT CASE WHEN clicks >= 20 THEN '20+' WHEN clicks >= 5 THEN '5-19' WHEN clicks >= 1 THEN '1-4' ELSE '0' END
+         AS engagement, track, count(*) AS people, avg(completion_rate) AS mean_completion
+FROM j GROUP BY ALL
+"""

@@ -321,3 +321,17 @@ v AS (SELECT e.event_id, len({q.violations('e.')}) > 0 AND len({q.violations('r.
 f AS (SELECT unnest(changed) AS field, rescued FROM v)
 SELECT field, count(*) AS changed, count(*) FILTER (WHERE rescued) AS rescued FROM f GROUP BY field
 """
+
+
+def goal_attainment_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current profiles within 1 kg of their desired weight, per gender and decade of age."""
+    return ops.goal_attainment(current(spark, root))
+
+
+GOAL_ATTAINMENT_BY_COHORT_SQL = f"""
+WITH {q.CURRENT_CTES}
+SELECT gender, CAST(10 * floor(age / 10) AS INTEGER) AS age_band, count(*) AS people,
+       count(*) FILTER (WHERE abs(weight - desired_weight) <= 1.0) AS attained,
+       count(*) FILTER (WHERE abs(weight - desired_weight) <= 1.0) / count(*) AS share
+FROM current_profiles GROUP BY ALL
+"""
