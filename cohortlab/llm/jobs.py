@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language import fit_language_model, identify_language
+from cohortlab.llm.licenses import find_licences, licence_signatures, phrase_signatures
+from cohortlab.llm.mixing import mix_sources
+from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.storage import saved, shared_folder
 from cohortlab.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -21,6 +24,17 @@ URL_RULES = [
 
 HELD_OUT_FOLDS = 5
 
+LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+# The large crawl is one source; all others are curated collections.
+CRAWL_SOURCES = ["src0"]
+MIX_LEVELS = {
+    "domain": F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").when(F.col("source").isNotNull(), "curated"),
+    "lang": F.col("lang"),
+    "source": F.col("source"),
+}
+MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6, ("crawl", "en"): 3.0, ("curated", "en"): 3.0}
+
 
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -55,3 +69,33 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(HELD_OUT_FOLDS)) == 0
     model = fit_language_model(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements of every document, and all places of the four commonest names."""
+    signatures = phrase_signatures(LICENCE_PHRASES) + licence_signatures()
+    found = find_licences(stored(spark, root, "documents"), signatures)
+    named = F.filter("detections", lambda d: d["rule"] < len(LICENCE_PHRASES))
+    kept = F.filter("detections", lambda d: ~d["suppressed"])
+    labels = F.array_union(F.transform(named, lambda d: d["label"]), F.transform(kept, lambda d: d["label"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda d: d["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(named, lambda d: d["start"])).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform(named, lambda d: d["label"]))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.coalesce(F.array_max(F.transform(kept, lambda d: d["priority"])) / max(s.priority for s in signatures), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The documents, and how often each, that give domains, languages and sources their target shares of tokens."""
+    mixed = mix_sources(stored(spark, root, "documents"), MIX_LEVELS, MIX_WEIGHTS, max_epochs=4, seed=17)
+    return mixed.select("doc_id", "domain", "lang", "source", "tokens", "epoch")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    return pack_documents(stored(spark, root, "documents"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.batches import text_slices
 
 SPLIT_BYTES = 32 * 1024 * 1024
+MAX_READ_TASKS = 100_000  # beyond this many ranges, a task reads several
 READ_BYTES = 4 * 1024 * 1024
 FEED_BYTES = 64 * 1024
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -180,7 +181,8 @@ def read_warc(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES,
     members, accepts those that decode to a record header, and owns the records that start inside it.
     """
     cuts = F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))
-    ranges = manifest.where("bytes > 0").select("file", F.explode(cuts).alias("start")).repartition(F.col("file"), F.col("start"))
+    ranges = manifest.where("bytes > 0").select("file", F.explode(cuts).alias("start"))
+    ranges = ranges.repartition(min(max(1, ranges.count()), MAX_READ_TASKS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = filesystem(folder)
