@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.language import fit_language_model, identify_language
 from cohortlab.llm.licenses import find_licences, licence_signatures, phrase_signatures
 from cohortlab.llm.mixing import mix_sources
+from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.storage import saved, shared_folder
@@ -99,3 +100,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return pack_documents(stored(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(stored(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
