@@ -10,6 +10,7 @@ from cohortlab.llm.licenses import find_licences, licence_signatures, phrase_sig
 from cohortlab.llm.mixing import mix_sources
 from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_documents
+from cohortlab.llm.passages import remove_repeated_passages
 from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.storage import saved, shared_folder
 from cohortlab.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -105,3 +106,10 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_neighbours(stored(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that occur elsewhere are gone, as counts and a digest."""
+    kept = remove_repeated_passages(stored(spark, root, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
