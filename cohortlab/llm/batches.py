@@ -32,3 +32,14 @@ def record_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
         [c if isinstance(c, pa.Array) else pa.array(c, field.type) for c, field in zip(columns, schema, strict=True)],
         schema=schema,
     )
+
+
+def optional(kind: pa.DataType) -> pa.DataType:
+    """The type with all its parts nullable, as Spark declares the columns that a function returns."""
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(part.name, optional(part.type)) for part in kind])
+    if pa.types.is_list(kind):
+        return pa.list_(optional(kind.value_type))
+    if pa.types.is_map(kind):
+        return pa.map_(kind.key_type, optional(kind.item_type))
+    return kind

@@ -9,6 +9,7 @@ from cohortlab.llm.language import fit_language_model, identify_language
 from cohortlab.llm.licenses import find_licences, licence_signatures, phrase_signatures
 from cohortlab.llm.mixing import mix_sources
 from cohortlab.llm.neighbours import nearest_neighbours
+from cohortlab.llm.order_minhash import near_duplicate_classes
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
 from cohortlab.llm.quality import judge_quality
@@ -113,3 +114,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     kept = remove_repeated_passages(stored(spark, root, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named after its smallest id."""
+    return near_duplicate_classes(stored(spark, root, "documents"))

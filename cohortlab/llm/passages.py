@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cohortlab.llm.batches import optional
+
 WINDOW = 35
 PHRASE = 8
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 _KEYS = "shard int, bucket int, keys binary, often binary"
 _KEYS_SCHEMA = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("often", pa.binary())])
 _FACTOR = 0x9E3779B97F4A7C15
@@ -171,7 +173,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
                 words = _SPACED_WORD.findall(shard.texts[row])
                 kept[row] = b"".join(word for word, out in zip(words, gone.tolist(), strict=True) if not out).decode()
             start = end
-        own = rows.select(named).set_column(len(named) - 1, rows.schema.field(text), pa.array(kept, rows.schema.field(text).type))
+        own = rows.select(named).set_column(len(named) - 1, text, pa.array(kept, rows.schema.field(text).type))
+        own = own.cast(pa.schema([(field.name, optional(field.type)) for field in own.schema]))
         return own.append_column("n_words", pa.array(np.diff(shard.ends, prepend=0))).append_column("n_removed", pa.array(removed, pa.int64()))
 
     phrases = _recurring(grouped.applyInArrow(pick_phrases, _KEYS))
