@@ -120,9 +120,10 @@ def plausible_body(df: DataFrame) -> DataFrame:
 
 
 def bmi_histogram(df: DataFrame, width: float = 1.0, by: list[str] | None = None) -> DataFrame:
-    """Rows per fixed-width BMI bin ``[k * width, (k + 1) * width)``."""
+    """Rows per fixed-width BMI bin ``[k * width, (k + 1) * width)``; starts are whole numbers if ``width`` is one."""
     by = by or []
-    start = (F.floor(bmi("weight", "height") / F.lit(width)) * F.lit(width)).cast("int")
+    start = F.floor(bmi("weight", "height") / F.lit(width)) * F.lit(width)
+    start = start.cast("int") if float(width).is_integer() else start
     return plausible_body(df).groupBy(*by, start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n"))
 
 

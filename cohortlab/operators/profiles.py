@@ -39,16 +39,17 @@ def latest_by_person(df: DataFrame, columns: list[str], count_name: str | None =
     return out.select("person_id", *extra, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def current_profiles(submissions: DataFrame) -> DataFrame:
+def current_profiles(submissions: DataFrame, counted: bool = True) -> DataFrame:
     """Each person's newest accepted submission, all 18 fields together.
 
     The newest is by submit time ``ts`` (then ``event_id``), never arrival
     time, so a late, older submission does not replace a newer one.
-    ``n_accepted`` counts distinct accepted events.
+    ``n_accepted`` counts distinct accepted events. Only that count needs
+    re-sent copies merged, so without ``counted`` the log is shuffled once.
     """
-    accepted = accepted_submissions(submissions, distinct=True)
-    latest = latest_by_person(accepted, ["event_id", "ts", *FORM_COLUMNS], count_name="n_accepted")
-    return latest.select("person_id", "event_id", "ts", "n_accepted", *FORM_COLUMNS)
+    accepted = accepted_submissions(submissions, distinct=counted)
+    latest = latest_by_person(accepted, ["event_id", "ts", *FORM_COLUMNS], count_name="n_accepted" if counted else None)
+    return latest.select("person_id", "event_id", "ts", *(["n_accepted"] if counted else []), *FORM_COLUMNS)
 
 
 def body_metrics(profiles: DataFrame) -> DataFrame:

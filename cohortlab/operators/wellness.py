@@ -65,8 +65,10 @@ def stress_drivers(wellness: DataFrame) -> DataFrame:
 
     One pass: each response is unpivoted into (factor, x, y) and all three
     factors aggregate together. Both statistics are NULL when either
-    variance is zero or fewer than two responses count.
+    variance is zero or fewer than two responses count. A factor without a
+    usable response has a row with ``n`` 0.
     """
+    every_factor = wellness.sparkSession.createDataFrame([(f, None, None) for f in FACTORS], "factor string, x double, y double")
     long = wellness.select(
         F.explode(
             F.array(
@@ -81,8 +83,8 @@ def stress_drivers(wellness: DataFrame) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*").filter(F.col("x").isNotNull())
-    agg = long.groupBy("factor").agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = long.unionByName(every_factor).groupBy("factor").agg(
+        F.count("x").alias("n"),
         F.var_samp("x").alias("vx"),
         F.var_samp("y").alias("vy"),
         F.covar_samp("x", "y").alias("cxy"),
@@ -157,7 +159,8 @@ def day_blocks(plans: DataFrame) -> DataFrame:
 
     Lines end at LF with one trailing CR dropped. Text before the first
     marker is dropped; a text with no marker gives no rows. Each block's body
-    is its lines joined by LF, minus the marker and the blanks after it.
+    is its lines joined by LF, minus the marker and the blanks after it. A
+    number too large for an int gives a block without a ``plan_day``.
     Everything happens inside the row with array functions.
     """
     lines = F.transform(F.split(F.coalesce("plan_text", F.lit("")), "\n"), lambda s: F.regexp_replace(s, "\r\\z", ""))
@@ -186,7 +189,7 @@ def day_blocks(plans: DataFrame) -> DataFrame:
         "plan_id",
         "person_id",
         F.col("b.seq").cast("int").alias("seq"),
-        F.regexp_extract(first, MARKER, 1).cast("int").alias("plan_day"),
+        F.regexp_extract(first, MARKER, 1).try_cast("int").alias("plan_day"),
         body.alias("body"),
     )
 

@@ -10,6 +10,10 @@ from cohortlab.sources.sql_explore import run_question
 from cohortlab.sources.tables import read_table
 
 
+# The same fields in DuckDB's regex dialect, which needs no possessive repeats.
+FIELD_PATTERN_SQL = r',("(?:[^"]|"")*"|[^,]*)'
+
+
 def attribute_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded CSV line parsed against the 17-column schema, malformed ones with a reason."""
     return csv_ingest.parse_attribute_lines(read_table(spark, root, "attribute_csv"))
@@ -79,7 +83,7 @@ WITH a AS (SELECT file_name, line_no,
 b AS (SELECT file_name, line_no, CASE WHEN ends_with(l1, chr(13)) THEN substr(l1, 1, length(l1) - 1) ELSE l1 END AS l
       FROM a),
 c AS (SELECT file_name, line_no,
-      [{unquote} FOR x IN regexp_extract_all(',' || l, '{csv_ingest.FIELD_PATTERN}', 1)] AS fields
+      [{unquote} FOR x IN regexp_extract_all(',' || l, '{FIELD_PATTERN_SQL}', 1)] AS fields
       FROM b WHERE line_no <> 1 AND NOT regexp_matches(l, '^\\s*$') AND l <> '{csv_ingest.HEADER}'),
 d AS (SELECT *, CASE WHEN len(fields) <> {len(ATTRIBUTE_COLUMNS)} THEN 'field_count'
                      ELSE [y FOR y IN [{failures}] IF y IS NOT NULL][1] END AS reason FROM c)

@@ -18,7 +18,7 @@ def submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    return ops.current_profiles(submissions(spark, root))
+    return ops.current_profiles(submissions(spark, root), counted=False)
 
 
 # --- intake ---------------------------------------------------------------
@@ -148,7 +148,7 @@ FROM r LEFT JOIN d USING (day)
 
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Each person's newest accepted profile (by submit time) and accepted count."""
-    return current(spark, root)
+    return ops.current_profiles(submissions(spark, root))
 
 
 CURRENT_PROFILES_SQL = f"""

@@ -16,10 +16,10 @@ from cohortlab.operators.wellness import latest_responses
 from cohortlab.plans import sqltext as q
 from cohortlab.plans.cohorts import cleaned_attributes, labelled
 from cohortlab.plans.profiles import current
+from cohortlab.session import folder_exists
 from cohortlab.sources.tables import read_table
 
 MODEL_NAME = "obesity_level"
-HOLDOUT_MODEL_NAME = "obesity_level_holdout"
 
 
 def train_and_store(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
@@ -32,11 +32,9 @@ def train_and_store(spark: SparkSession, root: str) -> tuple[PipelineModel, str]
 def stored_model(spark: SparkSession, root: str) -> PipelineModel:
     """The stored classifier for these tables; trained and stored first if there is none yet."""
     path = risk.model_dir(spark, root, MODEL_NAME)
-    try:
-        return risk.load(path)
-    except Exception:
+    if not folder_exists(spark, path):
         train_and_store(spark, root)
-        return risk.load(path)
+    return risk.load(path)
 
 
 def level_model_train(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +59,13 @@ def write_level_scores(spark: SparkSession, root: str, out_path: str) -> None:
 
 
 def level_model_evaluate(spark: SparkSession, root: str, seed: int = risk.DEFAULT_SEED) -> DataFrame:
-    """Per-level precision, recall and F1 on held-out people (about a fifth), trained on the rest."""
+    """Per-level precision, recall and F1 on held-out people (about a fifth), trained on the rest.
+
+    The evaluated model is stored where scoring jobs load theirs.
+    """
     data = labelled(spark, root).withColumn("_holdout", risk.holdout_flag(seed))
     model = risk.train(data.filter(~F.col("_holdout")), seed)
-    risk.save(model, risk.model_dir(spark, root, HOLDOUT_MODEL_NAME))
+    risk.save(model, risk.model_dir(spark, root, MODEL_NAME))
     return risk.evaluate(risk.score(model, data.filter("_holdout")))
 
 

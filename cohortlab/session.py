@@ -39,9 +39,10 @@ WORK_DIR_KEY = "cohortlab.work.dir"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, models, stream checkpoints and sinks.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) does this create a private folder and register it as
-    the checkpoint folder. The choice is remembered on the session so every
+    It is the cluster's ``spark.checkpoint.dir``. Only when a session on one
+    machine names none does this create a private folder and register it as
+    the checkpoint folder; on a cluster that is an error, as executors would
+    each write to their own disk. The choice is remembered on the session so every
     job of the session uses the same folder.
     """
     chosen = spark.conf.get(WORK_DIR_KEY, None)
@@ -49,6 +50,9 @@ def work_dir(spark: SparkSession) -> str:
         return chosen
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="cohortlab-work-")
         spark.sparkContext.setCheckpointDir(configured)
     configured = configured.rstrip("/")
@@ -59,3 +63,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the cluster uses."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

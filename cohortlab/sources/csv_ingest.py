@@ -16,9 +16,11 @@ from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME
 HEADER = ",".join(ATTRIBUTE_COLUMNS)
 BOM = "\ufeff"
 
-# One field per match: a double-quoted field ("" is an escaped quote) or a run
-# of non-commas, each preceded by a comma (one is prepended to the line).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a double-quoted field ("" is an escaped quote) up to a
+# comma or the end, or else a run of non-commas with any quotes left in it. Each
+# is preceded by a comma (one is prepended to the line). The possessive repeats
+# never step back, so a field of any length parses.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DOUBLE_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
 

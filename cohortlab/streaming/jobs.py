@@ -4,8 +4,8 @@ Every stream reads stored tables with their declared schema, keeps its state
 in a checkpoint folder and writes through idempotent sinks, so it can be
 stopped and restarted (or lose an executor) without losing or repeating
 rows. Streams that keep a per-key current state use one aggregation in update
-mode; re-sent copies are dropped by event id within an arrival-time window,
-which never discards an event for being late in event time.
+mode. Streams that deliver or count events compare each batch with the events
+already stored for its event weeks, so a copy is recognised however late it comes.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ from cohortlab.operators.intake import check_submissions
 from cohortlab.operators.progress import PLAN_DAYS, valid_checkins
 from cohortlab.operators.tips import ROTATION
 from cohortlab.schema import TABLE_SCHEMAS
-from cohortlab.streaming.sinks import batch_folder, keyed_writer, latest_per_key, write_batch
-
-RESEND_WINDOW = "1 hour"
-
+from cohortlab.session import folder_exists
+from cohortlab.streaming.sinks import append_new, batch_folder, keyed_writer, latest_per_key, write_batch
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table (a folder of Parquet files, or one file under ``root``)."""
@@ -33,34 +31,11 @@ def read_stream(spark: SparkSession, root: str, table: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = os.path.join(root, f"{table}.parquet")
-    if _is_dir(spark, folder):
+    if folder_exists(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on whatever file system the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def drop_resent(stream: DataFrame, key: str = "event_id", within: str = RESEND_WINDOW) -> DataFrame:
-    """Drop re-sent copies of an event arriving within ``within`` of the first copy.
-
-    The watermark is on arrival (processing) time, so state for an event id
-    expires after the window while no event is ever dropped for a late
-    event-time stamp.
-    """
-    return (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", within)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrival")
-    )
-
-
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -133,21 +108,21 @@ def read_progress(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- tip cursor ---------------------------------------------------------------
 
-def tip_cursor_updates(clicks: DataFrame, rotation: int = ROTATION) -> DataFrame:
-    counted = drop_resent(clicks).groupBy("person_id").agg(F.count(F.lit(1)).alias("clicks"))
-    return counted.withColumn("tip_index", F.pmod(F.col("clicks"), F.lit(rotation)).cast("int"))
-
-
 def start_tip_cursor(clicks: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    w = tip_cursor_updates(clicks).writeStream.outputMode("update").foreachBatch(keyed_writer(sink))
-    return _run(w, checkpoint, trigger)
+    """Log each click once, and add the new clicks of each batch to its people's counts."""
+    events, counts = os.path.join(sink, "clicks"), os.path.join(sink, "counts")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = append_new(batch, events, batch_id)
+        write_batch(new.groupBy("person_id").agg(F.count(F.lit(1)).alias("clicks")), counts, batch_id)
 
-TIP_CURSOR_SCHEMA = "person_id BIGINT, clicks BIGINT, tip_index INT"
+    return _run(clicks.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
-def read_tip_cursor(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, ["person_id"], TIP_CURSOR_SCHEMA)
+def read_tip_cursor(spark: SparkSession, sink: str, rotation: int = ROTATION) -> DataFrame:
+    counts = spark.read.schema("person_id BIGINT, clicks BIGINT").parquet(os.path.join(sink, "counts"))
+    counted = counts.groupBy("person_id").agg(F.sum("clicks").alias("clicks"))
+    return counted.withColumn("tip_index", F.pmod(F.col("clicks"), F.lit(rotation)).cast("int"))
 
 
 # --- intake with quarantine ---------------------------------------------------
@@ -159,12 +134,13 @@ def start_intake_quarantine(
     submissions: DataFrame, accepted_sink: str, quarantine_sink: str, checkpoint: str, trigger: dict | None = None
 ):
     """Append accepted submissions (all fields) to one sink and rejected ones with reasons to another."""
-    checked = check_submissions(drop_resent(submissions))
+    checked = check_submissions(submissions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # copies are equal, so they get the same verdict and meet in the same sink
         batch.persist()
-        write_batch(batch.filter("accepted"), accepted_sink, batch_id)
-        write_batch(batch.filter(~F.col("accepted")), quarantine_sink, batch_id)
+        append_new(batch.filter("accepted"), accepted_sink, batch_id)
+        append_new(batch.filter(~F.col("accepted")), quarantine_sink, batch_id)
         batch.unpersist()
 
     return _run(checked.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
@@ -172,7 +148,7 @@ def start_intake_quarantine(
 
 def read_intake_verdicts(spark: SparkSession, accepted_sink: str, quarantine_sink: str) -> DataFrame:
     cols = ["event_id", "person_id", "ts", "accepted", "violations"]
-    parts = [spark.read.parquet(p).select(*cols) for p in (accepted_sink, quarantine_sink) if _is_dir(spark, p)]
+    parts = [spark.read.parquet(p).select(*cols) for p in (accepted_sink, quarantine_sink) if folder_exists(spark, p)]
     out = spark.createDataFrame([], VERDICT_SCHEMA)
     for part in parts:
         out = out.unionByName(part)
@@ -194,7 +170,7 @@ def start_hourly_submissions(submissions: DataFrame, log: str, result: str, chec
     never doubled; a late row simply re-opens its day.
     """
     hour_id = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)).cast("long")
-    slim = check_submissions(drop_resent(submissions)).select(
+    slim = check_submissions(submissions).select(
         "event_id",
         "person_id",
         hour_id.alias("hour_id"),
@@ -204,8 +180,8 @@ def start_hourly_submissions(submissions: DataFrame, log: str, result: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        # Cluster by day first: one file per day folder instead of one per task and day.
-        batch.repartition("day_id").write.mode("overwrite").partitionBy("day_id").parquet(batch_folder(log, batch_id))
+        # One file per day folder instead of one per task and day; a busy day is split.
+        batch.hint("rebalance", "day_id").write.mode("overwrite").partitionBy("day_id").parquet(batch_folder(log, batch_id))
         touched = batch.select("day_id").distinct()
         events = batch.sparkSession.read.parquet(log).join(F.broadcast(touched), "day_id", "left_semi")
         per_event = events.groupBy("hour_id", "event_id").agg(
@@ -234,14 +210,17 @@ def read_hourly(spark: SparkSession, result: str) -> DataFrame:
 # --- exactly-once check-in feed ------------------------------------------------
 
 def start_checkin_dedup(checkins: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Deliver each check-in event once: dedup by event id, then the exactly-once file sink."""
-    w = drop_resent(checkins).writeStream.outputMode("append").format("parquet").option("path", sink)
-    return _run(w, checkpoint, trigger)
+    """Deliver each check-in event once, by event id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, sink, batch_id)
+
+    return _run(checkins.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def read_checkin_feed(spark: SparkSession, sink: str) -> DataFrame:
-    # The file sink's metadata log lists only committed files, so readers never see partial batches.
-    return spark.read.schema(TABLE_SCHEMAS["checkins"]).parquet(sink)
+    schema = TABLE_SCHEMAS["checkins"]
+    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
 
 
 # --- risk scoring -------------------------------------------------------------

@@ -13,6 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import MICROS_PER_DAY
+from cohortlab.session import folder_exists
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch={batch_id}")
@@ -31,6 +34,26 @@ def keyed_writer(path: str):
     return write
 
 
+def append_new(events: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Append the events that no earlier batch has stored, and return them as stored.
+
+    Copies of an event share its ``ts``, so only the event weeks of this batch
+    are read back, however late a copy arrives. A batch that is replayed
+    replaces its own folder and is compared with the batches before it only.
+    """
+    spark = events.sparkSession
+    week = F.floor(F.unix_micros("ts") / F.lit(7 * MICROS_PER_DAY)).cast("long")
+    fresh = events.dropDuplicates(["event_id"]).withColumn("week_id", week)
+    if batch_id > 0 and folder_exists(spark, path):
+        stored = spark.read.schema("event_id BIGINT, batch BIGINT, week_id BIGINT").parquet(path).filter(F.col("batch") < batch_id)
+        touched = fresh.select("week_id").distinct()
+        fresh = fresh.join(stored.join(touched, "week_id", "left_semi").select("week_id", "event_id"), ["week_id", "event_id"], "left_anti")
+    # one file for a quiet week, several for a busy one
+    folder = batch_folder(path, batch_id)
+    fresh.select(*events.columns, "week_id").hint("rebalance", "week_id").write.mode("overwrite").partitionBy("week_id").parquet(folder)
+    return spark.read.schema(events.schema).parquet(folder)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     reader = spark.read
     if schema:

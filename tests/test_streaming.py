@@ -96,3 +96,17 @@ def test_stream_risk_matches_batch_scores(spark, sf001):
     assert got.keys() == want.keys()
     for k, (lv, rs) in want.items():
         assert got[k][0] == lv and got[k][1] == pytest.approx(rs, abs=1e-12)
+
+
+def test_late_copies_change_nothing(spark, odd, scratch):
+    """Every event arrives again in a later run, after a restart, as copies do that were held up for long."""
+    checkins = spark.read.parquet(os.path.join(odd, "checkins.parquet"))
+    clicks = spark.read.parquet(os.path.join(odd, "tip_clicks.parquet"))
+    feed, cursor, cp1, cp2 = (os.path.join(scratch, x) for x in ("feed", "cursor", "cp1", "cp2"))
+    for run in range(2):
+        for table, rows in (("checkins", checkins), ("tip_clicks", clicks)):
+            rows.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "in", f"{table}.parquet"))
+        S.start_checkin_dedup(S.read_stream(spark, os.path.join(scratch, "in"), "checkins"), feed, cp1).awaitTermination()
+        S.start_tip_cursor(S.read_stream(spark, os.path.join(scratch, "in"), "tip_clicks"), cursor, cp2).awaitTermination()
+        assert S.read_checkin_feed(spark, feed).count() == checkins.select("event_id").distinct().count()
+        assert_same(S.read_tip_cursor(spark, cursor), duck(odd), P.STREAM_TIP_CURSOR_SQL, ["person_id"])
