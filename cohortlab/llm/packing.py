@@ -20,7 +20,7 @@ from cohortlab.llm.storage import saved
 
 CAPACITY = 2048
 SEPARATOR = 0  # the id after each document
-GROUP_PIECES = 50_000  # pieces that are packed together; each group leaves one sequence part-filled at most
+GROUP_PIECES = 25_000  # pieces that are packed together; each group leaves one sequence part-filled at most
 VOCABULARY = "byte_bpe_50k"
 SPECIAL = "<|endoftext|>"
 
