@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language import fit_language_model, identify_language
@@ -31,14 +31,15 @@ LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apach
 
 # The large crawl is one source; all others are curated collections.
 CRAWL_SOURCES = ["src0"]
-MIX_LEVELS = {
-    "domain": F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").when(F.col("source").isNotNull(), "curated"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
 MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6, ("crawl", "en"): 3.0, ("curated", "en"): 3.0}
 
 
+def mix_levels() -> dict[str, Column]:
+    """The tree of the source mix, outermost level first."""
+    domain = F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").when(F.col("source").isNotNull(), "curated")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -95,7 +96,7 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The documents, and how often each, that give domains, languages and sources their target shares of tokens."""
-    mixed = mix_sources(stored(spark, root, "documents"), MIX_LEVELS, MIX_WEIGHTS, max_epochs=4, seed=17)
+    mixed = mix_sources(stored(spark, root, "documents"), mix_levels(), MIX_WEIGHTS, max_epochs=4, seed=17)
     return mixed.select("doc_id", "domain", "lang", "source", "tokens", "epoch")
 
 
