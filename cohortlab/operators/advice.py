@@ -73,3 +73,18 @@ def recommendations(profiles: DataFrame, rules=RULES, k: int = TOP_K) -> DataFra
 def advice_list(rules=RULES, k: int = TOP_K) -> Column:
     """The advice strings of the top ``k`` matches in rank order (empty when none)."""
     return F.transform(matched_advice(rules, k), lambda s: s["advice"])
+
+
+# What following a rule's advice changes in the profile. Reviewing one's weight is no habit.
+HABIT_CHANGES = {2: ("faf", 2), 3: ("fcvc", 3), 4: ("ch2o", 1.5), 5: ("tue", 7), 6: ("smoke", "no")}
+
+
+def habit_variants(profiles: DataFrame, changes=HABIT_CHANGES) -> DataFrame:
+    """Each profile once per matching rule, with the one field changed that the rule's advice is about."""
+    rules = tuple(r for r in RULES if r[0] in changes)
+    offered = profiles.select("*", F.explode(matched_advice(rules, len(rules))).alias("rule"))
+    changed = {
+        field: F.when(F.col("rule.rule_id") == rule_id, F.lit(value)).otherwise(F.col(field))
+        for rule_id, (field, value) in changes.items()
+    }
+    return offered.withColumns(changed | {"rule_id": F.col("rule.rule_id"), "advice": F.col("rule.advice")}).drop("rule")

@@ -6,12 +6,12 @@ result, so a huge cohort such as one gender never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import bmi, bmi_band, in_range, share
-from cohortlab.operators.intake import single_row_people
-from cohortlab.schema import FIELD_BY_NAME, MTRANS_ALIASES
+from cohortlab.operators.intake import clean_attributes, single_row_people
+from cohortlab.schema import FIELD_BY_NAME, MTRANS_ALIASES, STUDY_COLUMNS
 
 # Habits compared with the cohort, each with the range in which a value counts.
 HABITS = ("fcvc", "ncp", "ch2o", "faf", "tue")
@@ -37,6 +37,71 @@ def labelled_profiles(cleaned: DataFrame, outcomes: DataFrame) -> DataFrame:
     return single_row_people(cleaned).join(current_labels(outcomes), "person_id", "inner")
 
 
+def study_table(attributes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Clean rows of people with a single consistent row, with their current level and the day it was recorded.
+
+    ``labels`` has person_id, obesity_level and recorded_on; rows that lack one
+    of them don't count. The latest day wins, then the higher level.
+    """
+    people = single_row_people(clean_attributes(attributes.filter(F.col("person_id").isNotNull())))
+    level = labels.dropna(subset=["person_id", "obesity_level", "recorded_on"]).groupBy("person_id").agg(
+        F.max(F.struct("recorded_on", "obesity_level")).alias("l")
+    )
+    return people.join(level, "person_id").select(*people.columns, "l.obesity_level", "l.recorded_on")
+
+
+# Bin widths of the numeric study fields.
+BIN_WIDTHS = {"age": 10, "height": 5, "weight": 5, "fcvc": 1, "ncp": 1, "ch2o": 0.5, "faf": 1, "tue": 1}
+
+
+def field_groups(df: DataFrame, widths: dict[str, float], *carry: str) -> DataFrame:
+    """One row per input row and study field: the bin of a number or the text, both NULL where there is neither."""
+
+    def group(name: str) -> Column:
+        start, category = F.lit(None).cast("double"), F.lit(None).cast("string")
+        if FIELD_BY_NAME[name].is_text:
+            category = F.col(name)
+        else:
+            value, width = F.col(name).cast("double"), F.lit(float(widths[name]))
+            finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+            start = F.when(finite, F.floor(value / width) * width)
+        return F.struct(F.lit(name).alias("field"), start.alias("bin_start"), category.alias("category"))
+
+    return df.select(*carry, F.inline(F.array(*[group(c) for c in STUDY_COLUMNS])))
+
+
+def field_distributions(cleaned: DataFrame, widths: dict[str, float] | None = None) -> DataFrame:
+    """Rows per study field and group: numbers in bins ``[k * width, (k + 1) * width)``, text by value.
+
+    ``widths`` changes the default ``BIN_WIDTHS`` of the fields that it names.
+    """
+    counts = field_groups(cleaned, BIN_WIDTHS | (widths or {})).groupBy("field", "bin_start", "category").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.withColumn("share", share(F.col("n"), F.sum("n").over(Window.partitionBy("field"))))
+
+
+def field_drift(study: DataFrame, live: DataFrame) -> DataFrame:
+    """Per study field, how far apart two groups of people are: 0 is an equal mix, 1 has no value in common.
+
+    It is half the summed difference of each value group's shares, NULL if
+    either side has no people. Both sides are counted in one aggregation.
+    """
+    sides = [df.select(*STUDY_COLUMNS, F.lit(is_live).alias("is_live")) for df, is_live in ((study, False), (live, True))]
+    groups = field_groups(sides[0].unionByName(sides[1]), BIN_WIDTHS, "is_live").groupBy("field", "bin_start", "category")
+    counts = groups.agg(F.count_if(~F.col("is_live")).alias("study"), F.count_if("is_live").alias("live"))
+    whole = Window.partitionBy("field")
+    shares = counts.select(
+        "field", "study", "live",
+        F.abs(share(F.col("live"), F.sum("live").over(whole)) - share(F.col("study"), F.sum("study").over(whole))).alias("gap"),
+    )
+    drift = shares.groupBy("field").agg(
+        F.sum("study").alias("study_people"), F.sum("live").alias("live_people"), (F.sum("gap") / 2).alias("drift")
+    )
+    fields = study.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in STUDY_COLUMNS])).alias("field"))
+    return fields.join(drift, "field", "left").fillna(0, ["study_people", "live_people"])
+
+
 def unlabelled_people(attributes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """People in the study data without a usable label, and labels without study rows.
 

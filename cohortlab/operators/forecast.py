@@ -14,10 +14,11 @@ person's forecast needs is on that person's row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import bmi_band
+from cohortlab.functions.columns import MICROS_PER_HOUR, bmi_band, whole_days_between
+from cohortlab.operators.quantiles import middle_values
 
 # Scenarios: name, intake_delta_kcal, exercise_kcal, sleep_delta_h, kcal_per_sleep_h.
 SCENARIOS: tuple[tuple[str, float, float, float, float], ...] = (
@@ -55,6 +56,18 @@ def _path(w0: Column, p: Column, net: Column, days: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(days)), F.array(w0), step)
 
 
+def weight_after(w0: Column, faf: Column, net: Column, days: Column) -> Column:
+    """The weight that the recurrence reaches after ``days`` days, without the days in between."""
+    pull = F.lit(KCAL_PER_KG_DAY) * (F.lit(1.2) + F.lit(0.1) * faf)
+    return w0 + net / pull * (F.lit(1.0) - F.pow(F.lit(1.0) - pull / F.lit(KCAL_PER_KG), days))
+
+
+def daily_balance(scenario: tuple) -> float:
+    """The kcal a day by which a scenario shifts the balance."""
+    _, intake, exercise, sleep, kcal_sleep = scenario
+    return float(intake - exercise + sleep * kcal_sleep)
+
+
 def scenario_paths(profiles: DataFrame, scenarios=SCENARIOS, days: int = HORIZON_DAYS) -> DataFrame:
     """Add ``paths``: per scenario, the weights of days 0..days."""
     p = F.lit(1.2) + F.lit(0.1) * F.col("faf")
@@ -133,10 +146,79 @@ def scenario_success_rates(outcomes: DataFrame) -> DataFrame:
 
 def projected_bands(profiles: DataFrame, scenarios=SCENARIOS, days: int = HORIZON_DAYS) -> DataFrame:
     """Adults per (scenario, band today, band after ``days``)."""
-    adults = profiles.filter(F.col("age") >= 18).select("person_id", "weight", "height", "faf")
-    paths = scenario_paths(adults, scenarios, days).select("height", F.explode("paths").alias("s"))
-    return paths.groupBy(
-        F.col("s.scenario").alias("scenario"),
-        bmi_band(_bmi(F.element_at("s.weights", 1))).alias("band_now"),
-        bmi_band(_bmi(F.element_at("s.weights", days + 1))).alias("band_day30"),
-    ).agg(F.count(F.lit(1)).alias("people"))
+    adults = profiles.filter(F.col("age") >= 18)
+    ends = [
+        F.struct(
+            F.lit(s[0]).alias("scenario"),
+            bmi_band(_bmi(F.col("weight"))).alias("band_now"),
+            bmi_band(_bmi(weight_after(F.col("weight"), F.col("faf"), F.lit(daily_balance(s)), F.lit(days)))).alias("band_day30"),
+        )
+        for s in scenarios
+    ]
+    per_scenario = adults.select(F.inline(F.array(*ends)))
+    return per_scenario.groupBy("scenario", "band_now", "band_day30").agg(F.count(F.lit(1)).alias("people"))
+
+
+def scenario_fit(outcomes: DataFrame) -> DataFrame:
+    """Per goal and scenario: how many people the scenario suits best, and whether it is the one to suggest."""
+    fit = outcomes.groupBy("goal", "scenario").agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("rank") == 1).alias("ranked_first")
+    )
+    place = F.row_number().over(Window.partitionBy("goal").orderBy(F.desc("ranked_first"), "scenario"))
+    return fit.withColumn("share", F.col("ranked_first") / F.col("people")).withColumn("suggested", place == 1)
+
+
+def later_weights(submissions: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Add ``outcome``: the person's last submission (ts, event_id, weight) at most ``days`` days after each one.
+
+    It lies either in the hour in which the period ends, or it is the last one
+    of the hours before. So rows are ordered within a person's hour only, and a
+    person's whole year is compared as one row per hour.
+    """
+    hour, period = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)), days * 24
+    row = F.struct("ts", "event_id", "weight")
+    events = submissions.select("*", hour.alias("hour"))
+    per_hour = events.groupBy("person_id", "hour").agg(F.max(row).alias("last"))
+    recent = Window.partitionBy("person_id").orderBy("hour").rangeBetween(0, period - 1)
+    before_end = per_hour.select("person_id", "hour", F.max("last").over(recent).alias("earlier"))
+
+    ends = events.select("*", (F.col("ts") + F.make_dt_interval(days=F.lit(days))).alias("at"), F.lit(True).alias("is_end"))
+    seen = events.select("person_id", (F.col("hour") - period).alias("hour"), F.col("ts").alias("at"), row.alias("seen"))
+    upto = Window.partitionBy("person_id", "hour").orderBy("at")  # rows at the same time count
+    both = ends.unionByName(seen, allowMissingColumns=True)
+    both = both.withColumn("in_last_hour", F.max("seen").over(upto)).filter("is_end")
+    found = both.join(before_end, ["person_id", "hour"])
+    return found.select(*submissions.columns, F.coalesce("in_last_hour", "earlier").alias("outcome"))
+
+
+def backtest(submissions: DataFrame, scenarios=SCENARIOS, days: int = HORIZON_DAYS) -> DataFrame:
+    """Per scenario and goal, how far forecasts lay from the weight that people reported up to ``days`` days later.
+
+    ``submissions`` are accepted ones, each once. Those without a later one at
+    least a day on are left out.
+    """
+    starts = later_weights(submissions.select("person_id", "event_id", "ts", "goal", "weight", "faf"), days)
+    starts = starts.withColumn("d", whole_days_between("ts", "outcome.ts")).filter("d > 0")
+    errors = F.array(
+        *[
+            F.struct(
+                F.lit(s[0]).alias("scenario"),
+                (weight_after(F.col("weight"), F.col("faf"), F.lit(daily_balance(s)), F.col("d")) - F.col("outcome.weight")).alias("error"),
+            )
+            for s in scenarios
+        ]
+    )
+    starts = starts.select("goal", errors.alias("errors"))
+    nearest = F.array_min(F.transform("errors", lambda e: F.struct(F.abs(e["error"]).alias("size"), e["scenario"].alias("scenario"))))
+    rows = starts.select("goal", nearest["scenario"].alias("nearest"), F.inline("errors")).select(
+        F.struct("scenario", "goal").alias("kind"), "error", F.abs("error").alias("size"), (F.col("nearest") == F.col("scenario")).alias("is_nearest")
+    )
+    stats = rows.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("error").alias("mean_error"),
+        F.avg("size").alias("mean_abs_error"),
+        F.count_if("is_nearest").alias("closest"),
+    )
+    return stats.join(middle_values(rows, "kind", "size"), "kind").select(
+        "kind.*", "n", "mean_error", "mean_abs_error", F.col("lower").alias("median_abs_error"), "closest"
+    )

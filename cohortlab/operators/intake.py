@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlab.functions.columns import canonical_member, is_bad_number
+from cohortlab.functions.columns import blank_to_null, canonical_member, is_bad_number
 from cohortlab.schema import (
     ATTRIBUTE_COLUMNS,
     FIELD_BY_NAME,
@@ -192,31 +191,39 @@ def conflicting_rows(cleaned: DataFrame) -> DataFrame:
     return per_person.select("person_id", "n_rows", differing.alias("fields"))
 
 
+# How numbers may be written in an untyped export, once surrounding spaces are gone.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
 def conform_profiles(raw: DataFrame, keys: list[str]) -> DataFrame:
-    """Project raw rows onto their keys and the 18 typed form fields.
+    """Project untyped rows onto their keys and the 18 typed form fields.
 
-    A missing column becomes NULL. A value that does not convert to the
-    field's type becomes NULL and its field name is listed in
+    A missing column becomes NULL, and so does a number whose text is empty or
+    only spaces. Whole numbers are digits with an optional sign; the others may
+    have a decimal point with digits on both sides. Any other spelling, or a
+    whole number too large for an int, becomes NULL and its field is listed in
     ``cast_failures`` (form order), so a failed conversion can reject the row
     instead of silently passing as "not answered".
     """
-    present = set(raw.columns)
     typed, failures = [], []
     for f in FORM_FIELDS:
-        if f.name not in present:
+        if f.name not in raw.columns:
             typed.append(F.lit(None).cast(f.dtype).alias(f.name))
             continue
-        src = F.col(f.name)
+        text = F.col(f.name).cast("string")
         if f.is_text:
-            cast = src.cast("string")
-        else:
-            # Strings must be plain numbers; a double given for an integer field must be whole.
-            as_double = src.try_cast("double")
-            if isinstance(f.dtype, T.IntegerType):
-                cast = F.when(as_double == F.floor(as_double), as_double.try_cast(f.dtype))
-            else:
-                cast = as_double
-        typed.append(cast.alias(f.name))
-        failures.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f.name)))
-    out = raw.select(*keys, *typed, F.array_compact(F.array(*failures)).alias("cast_failures"))
-    return out
+            typed.append(text.alias(f.name))
+            continue
+        text = blank_to_null(text)
+        number = F.when(text.rlike(DECIMAL_NUMBER if f.is_double else WHOLE_NUMBER), text.try_cast(f.dtype))
+        typed.append(number.alias(f.name))
+        failures.append(F.when(text.isNotNull() & number.isNull(), F.lit(f.name)))
+    return raw.select(*keys, *typed, F.array_compact(F.array(*failures)).alias("cast_failures"))
+
+
+def raw_verdicts(raw: DataFrame) -> DataFrame:
+    """Convert untyped submissions, then apply the strict checks; one row per distinct event."""
+    checked = check_submissions(conform_profiles(raw, ["event_id", "person_id", "ts"]))
+    cols = ["event_id", "person_id", "ts", *FORM_COLUMNS, "accepted", "violations", "cast_failures"]
+    return checked.select(*cols).dropDuplicates(["event_id"])

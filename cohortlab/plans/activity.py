@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import activity, progress, tips
+from cohortlab.operators.intake import accepted_submissions
+from cohortlab.operators.journey import journey
+from cohortlab.operators.wellness import MARKER
 from cohortlab.plans import sqltext as q
 from cohortlab.sources.tables import read_table
 
@@ -180,3 +184,35 @@ SELECT CASE WHEN clicks >= 20 THEN '20+' WHEN clicks >= 5 THEN '5-19' WHEN click
          AS engagement, track, count(*) AS people, avg(completion_rate) AS mean_completion
 FROM j GROUP BY ALL
 """
+
+
+def wellness_journey(spark: SparkSession, root: str) -> DataFrame:
+    """How many people get from a profile to a survey, a plan, a first ticked box and a finished program."""
+    checkins = read_table(spark, root, "checkins")
+    finished = progress.progress_summary(progress.box_states(checkins)).filter(F.col("days_done") == progress.PLAN_DAYS)
+    has_marker = F.exists(F.split("plan_text", "\n"), lambda line: line.rlike(MARKER))
+    return journey(
+        accepted_submissions(read_table(spark, root, "submissions"), distinct=False).select("person_id", F.col("ts").alias("at")),
+        read_table(spark, root, "wellness").select("person_id", F.col("ts").alias("at")),
+        read_table(spark, root, "plan_texts").filter(has_marker).select("person_id", F.col("created_at").alias("at")),
+        progress.valid_checkins(checkins).filter("done").select("person_id", F.col("ts").alias("at")),
+        finished,
+    )
+
+
+WELLNESS_JOURNEY_SQL = f"""
+WITH {q.EVENTS_CTE}, {q.VERDICTS_CTE}, {q.ACCEPTED_CTE}, {BOXES_CTE},
+s1 AS (SELECT person_id, min(ts) AS t FROM accepted GROUP BY 1),
+s2 AS (SELECT person_id, min(ts) AS t, min(s1.t) AS b FROM s1 JOIN wellness USING (person_id) WHERE ts >= s1.t GROUP BY 1),
+s3 AS (SELECT person_id, min(created_at) AS t, min(s2.t) AS b FROM s2 JOIN plan_texts USING (person_id)
+       WHERE created_at >= s2.t AND regexp_matches(chr(10) || plan_text, chr(10) || 'Day [0-9]+:') GROUP BY 1),
+s4 AS (SELECT person_id, min(ts) AS t, min(s3.t) AS b FROM s3 JOIN checkins USING (person_id)
+       WHERE ts >= s3.t AND done AND lower(trim(track)) IN ('stress', 'habit') AND plan_day BETWEEN 1 AND 7 GROUP BY 1),
+s5 AS (SELECT DISTINCT person_id FROM s4 JOIN boxes USING (person_id) WHERE boxes.done GROUP BY person_id, track HAVING count(*) = 7),
+n AS (SELECT 1 AS stage, 'profile' AS name, count(*) AS people, NULL AS d FROM s1
+  UNION ALL SELECT 2, 'survey', count(*), quantile_disc((epoch_us(t) - epoch_us(b)) // 86400000000, 0.5) FROM s2
+  UNION ALL SELECT 3, 'plan', count(*), quantile_disc((epoch_us(t) - epoch_us(b)) // 86400000000, 0.5) FROM s3
+  UNION ALL SELECT 4, 'start', count(*), quantile_disc((epoch_us(t) - epoch_us(b)) // 86400000000, 0.5) FROM s4
+  UNION ALL SELECT 5, 'finish', count(*), NULL FROM s5)
+SELECT stage, name, people, people / nullif(lag(people) OVER (ORDER BY stage), 0) AS share, CAST(d AS INTEGER) AS median_days FROM n
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import cohorts as ops
 from cohortlab.operators.intake import clean_attributes, conflicting_rows
 from cohortlab.plans import sqltext as q
-from cohortlab.schema import ATTRIBUTE_COLUMNS
+from cohortlab.plans.profiles import current
+from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME, STUDY_COLUMNS
 from cohortlab.sources.tables import read_table
 
 
@@ -194,3 +195,44 @@ SELECT person_id, count(*) AS n_rows,
   [x FOR x IN [{', '.join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END" for c in ATTRIBUTE_COLUMNS[1:])}] IF x IS NOT NULL] AS fields
 FROM cleaned WHERE person_id IN (SELECT person_id FROM multi) GROUP BY person_id
 """
+
+
+def study_field_distributions(spark: SparkSession, root: str, widths: dict[str, float] | None = None) -> DataFrame:
+    """Rows per group of every study field: numbers in bins of the given widths, text by value."""
+    return ops.field_distributions(cleaned_attributes(spark, root), widths)
+
+
+def field_groups_sql(table: str) -> str:
+    """All study fields of a table as rows of (field, bin_start, category)."""
+    parts = []
+    for name in STUDY_COLUMNS:
+        if FIELD_BY_NAME[name].is_text:
+            groups = f"NULL::DOUBLE AS bin_start, {name} AS category"
+        else:
+            width = float(ops.BIN_WIDTHS[name])
+            groups = f"CASE WHEN isfinite({name}::DOUBLE) THEN floor({name} / {width}) * {width} END AS bin_start, NULL AS category"
+        parts.append(f"SELECT '{name}' AS field, {groups} FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+STUDY_FIELD_DISTRIBUTIONS_SQL = f"""
+WITH {q.CLEANED_CTE}, g AS ({field_groups_sql("cleaned")})
+SELECT field, bin_start, category, count(*) AS n, count(*) / (SELECT count(*) FROM cleaned) AS share FROM g GROUP BY ALL
+"""
+
+
+def training_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far current profiles differ from the study data that the classifier learned from, field by field."""
+    return ops.field_drift(labelled(spark, root), current(spark, root)).select("field", "study_people", "live_people", "drift")
+
+
+TRAINING_DRIFT_SQL = f"""
+WITH {q.LABELLED_CTES}, {q.CURRENT_CTES},
+s AS (SELECT field, bin_start, category, count(*) / (SELECT count(*) FROM labelled) AS part
+      FROM ({field_groups_sql("labelled")}) GROUP BY ALL),
+l AS (SELECT field, bin_start, category, -count(*) / (SELECT count(*) FROM current_profiles) AS part
+      FROM ({field_groups_sql("current_profiles")}) GROUP BY ALL),
+d AS (SELECT field, bin_start, category, abs(sum(part)) AS gap FROM (SELECT * FROM s UNION ALL SELECT * FROM l) GROUP BY ALL)
+SELECT field, (SELECT count(*) FROM labelled) AS study_people, (SELECT count(*) FROM current_profiles) AS live_people,
+       sum(gap) / 2 AS drift FROM d GROUP BY field
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import forecast as ops
 from cohortlab.plans import sqltext as q
-from cohortlab.plans.profiles import current
+from cohortlab.operators.intake import accepted_submissions
+from cohortlab.plans.profiles import current, submissions
 
 
 def weight_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +32,16 @@ def projected_band_day30(spark: SparkSession, root: str) -> DataFrame:
     return ops.projected_bands(current(spark, root))
 
 
+def scenario_fit_by_goal(spark: SparkSession, root: str) -> DataFrame:
+    """Which scenario most often ranks first for people with each stated goal."""
+    return ops.scenario_fit(ops.scenario_outcomes(current(spark, root)))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of past 30-day forecasts against the weights that people later reported."""
+    return ops.backtest(accepted_submissions(submissions(spark, root)))
+
+
 _SCENARIOS_VALUES = ", ".join(
     f"('{n}', {float(a)}::DOUBLE, {float(b)}::DOUBLE, {float(c)}::DOUBLE, {float(d)}::DOUBLE)" for n, a, b, c, d in ops.SCENARIOS
 )
@@ -87,3 +98,29 @@ e AS (SELECT p.scenario, p.person_id,
 SELECT scenario, {q.band('b0', None)} AS band_now, {q.band('b30', None)} AS band_day30, count(*) AS people
 FROM e GROUP BY ALL
 """
+
+SCENARIO_FIT_BY_GOAL_SQL = f"""
+WITH {COMPARISON_CTES},
+f AS (SELECT goal, scenario, count(*) AS people, count(*) FILTER (WHERE rank = 1) AS ranked_first FROM cmp GROUP BY ALL)
+SELECT goal, scenario, people, ranked_first, ranked_first / people AS share,
+       row_number() OVER (PARTITION BY goal ORDER BY ranked_first DESC, scenario) = 1 AS suggested FROM f
+"""
+
+FORECAST_BACKTEST_SQL = f"""
+WITH RECURSIVE {q.EVENTS_CTE}, {q.VERDICTS_CTE}, {q.ACCEPTED_CTE},
+sc(scenario, intake, exercise, sleep, kcal_sleep) AS (VALUES {_SCENARIOS_VALUES}),
+pairs AS (SELECT event_id, goal, weight, faf, ts, max(struct_pack(ts, event_id, weight)) OVER (
+            PARTITION BY person_id ORDER BY epoch_us(ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 2592000000000 FOLLOWING) AS o
+          FROM accepted),
+starts AS (SELECT *, o.weight AS reported, (epoch_us(o.ts) - epoch_us(ts)) // 86400000000 AS d FROM pairs),
+r(event_id, scenario, day, w, w0, p, net, d) AS (
+  SELECT event_id, scenario, 0, weight, weight, 1.2::DOUBLE + 0.1::DOUBLE * faf, intake - exercise + sleep * kcal_sleep, d
+  FROM starts, sc WHERE d > 0
+  UNION ALL
+  SELECT event_id, scenario, day + 1, w + (net - 10.0::DOUBLE * p * (w - w0)) / 7700.0::DOUBLE, w0, p, net, d FROM r WHERE day < d),
+e AS (SELECT r.scenario, s.goal, r.w - s.reported AS error,
+      row_number() OVER (PARTITION BY event_id ORDER BY abs(r.w - s.reported), r.scenario) = 1 AS nearest
+      FROM r JOIN starts s USING (event_id) WHERE r.day = r.d)
+SELECT scenario, goal, count(*) AS n, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error,
+       quantile_disc(abs(error), 0.5) AS median_abs_error, count(*) FILTER (WHERE nearest) AS closest FROM e GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import bmi, bmi_band
@@ -118,6 +118,22 @@ def risk_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def habit_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per person, the advised habit changes by how much each lowers the predicted risk."""
+    model = stored_model(spark, root)
+    profiles = current(spark, root)
+    before = risk.score(model, profiles.withColumn("profile", F.struct(*profiles.columns))).select(
+        "profile.*", F.col("risk_score").alias("risk_before")
+    )
+    after = risk.score(model, advice.habit_variants(before))
+    effect = after.select(
+        "person_id", "rule_id", "advice", "risk_before", F.col("risk_score").alias("risk_after"),
+        (F.col("risk_before") - F.col("risk_score")).alias("reduction"),
+    )
+    best_first = Window.partitionBy("person_id").orderBy(F.desc("reduction"), "rule_id")
+    return effect.withColumn("rank", F.row_number().over(best_first))
+
+
 def person_profile_360(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per person: BMI, label, diet, latest stress and program progress."""
     checkins = read_table(spark, root, "checkins")

@@ -94,6 +94,29 @@ SUBMISSIONS_SCHEMA = T.StructType(
 
 ATTRIBUTES_SCHEMA = T.StructType([T.StructField("person_id", LONG, True)] + list(struct_type(STUDY_COLUMNS).fields))
 
+# Uploaded label files: the level of a person on a day.
+LABELS_SCHEMA = T.StructType(
+    [
+        T.StructField("person_id", LONG, True),
+        T.StructField("obesity_level", INT, True),
+        T.StructField("recorded_on", T.DateType(), True),
+    ]
+)
+
+# The form as exported without types: every field is text.
+RAW_SUBMISSIONS_SCHEMA = T.StructType(
+    [T.StructField("event_id", LONG, True), T.StructField("ts", TS, True), T.StructField("person_id", LONG, True)]
+    + [T.StructField(c, STRING, True) for c in FORM_COLUMNS]
+)
+
+CSV_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", STRING, True),
+        T.StructField("line_no", LONG, True),
+        T.StructField("line", STRING, True),
+    ]
+)
+
 CHECKINS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", LONG, True),
@@ -120,13 +143,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "attributes": ATTRIBUTES_SCHEMA,
     "checkins": CHECKINS_SCHEMA,
     "tip_clicks": TIP_CLICKS_SCHEMA,
-    "attribute_csv": T.StructType(
-        [
-            T.StructField("file_name", STRING, True),
-            T.StructField("line_no", LONG, True),
-            T.StructField("line", STRING, True),
-        ]
-    ),
+    "raw_submissions": RAW_SUBMISSIONS_SCHEMA,
+    "attribute_csv": CSV_LINES_SCHEMA,
+    "outcome_csv": CSV_LINES_SCHEMA,
     "outcomes": T.StructType(
         [
             T.StructField("person_id", LONG, True),

@@ -1,7 +1,7 @@
-"""Uploaded attribute CSV files: parse against the fixed schema, quarantine bad lines.
+"""Uploaded CSV files of study attributes and labels: parse against a fixed schema, quarantine bad lines.
 
 Files are read as text lines (file, line number, text) so that every line,
-malformed or not, is kept and can be reported with its position; the 17
+malformed or not, is kept and can be reported with its position; the
 columns are then parsed with declared types, never inferred. Parsing is
 plain column expressions, so it runs in whole-stage code generation.
 """
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME
+from cohortlab.schema import ATTRIBUTE_COLUMNS, ATTRIBUTES_SCHEMA, LABELS_SCHEMA
+from cohortlab.session import folder_exists, work_dir
 
 HEADER = ",".join(ATTRIBUTE_COLUMNS)
 BOM = "\ufeff"
@@ -23,8 +25,7 @@ BOM = "\ufeff"
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DOUBLE_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
-
-INTEGER_TYPES = {"person_id": "bigint"}
+DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,39 +68,43 @@ def _blank(c: Column) -> Column:
     return c.rlike(r"^\s*$")
 
 
-def parse_attribute_lines(lines: DataFrame) -> DataFrame:
-    """Parse CSV lines into typed attribute rows, flagging malformed lines with a reason.
+def _typed(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """The field's value, and whether its text is a valid spelling of one."""
+    typed = F.trim(v).try_cast(dtype)
+    if isinstance(dtype, T.DoubleType):
+        return typed, v.rlike(DOUBLE_PATTERN)
+    return typed, v.rlike(DATE_PATTERN if isinstance(dtype, T.DateType) else INTEGER_PATTERN) & typed.isNotNull()
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Parse CSV lines into rows of ``schema``, flagging malformed lines with a reason.
 
     Skipped: each file's first line, blank lines, and repeated header lines.
-    A line is malformed when it has other than 17 fields or a non-empty
-    numeric field does not parse (the reason is ``field_count`` or the first
-    failing column). Empty numbers are NULL; text is kept exactly, blank
-    text becomes NULL. Malformed lines carry NULL in every typed column.
+    A line is malformed when it has another number of fields than the schema
+    or a non-empty field that is not text does not parse (the reason is
+    ``field_count`` or the first failing column). Empty values are NULL; text
+    is kept exactly, blank text becomes NULL. Malformed lines carry NULL in
+    every typed column. The text of each line stays in ``line``.
     """
     df = lines.withColumn("_line", _strip_bom_and_cr(F.col("line")))
-    df = df.filter((F.col("line_no") != 1) & ~_blank(F.col("_line")) & (F.col("_line") != F.lit(HEADER)))
+    header = ",".join(schema.names)
+    df = df.filter((F.col("line_no") != 1) & ~_blank(F.col("_line")) & (F.col("_line") != F.lit(header)))
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_line")), F.lit(FIELD_PATTERN), 1)
     df = df.withColumn("_fields", F.transform(raw, _unquote))
-    count_ok = F.size("_fields") == F.lit(len(ATTRIBUTE_COLUMNS))
 
     values: dict[str, Column] = {}
     failures: list[Column] = []
-    for i, name in enumerate(ATTRIBUTE_COLUMNS):
+    for i, field in enumerate(schema):
         v = F.try_element_at("_fields", F.lit(i + 1))
-        field = FIELD_BY_NAME.get(name)
-        if field is not None and field.is_text:
-            values[name] = F.when(~_blank(v), v)
+        if isinstance(field.dataType, T.StringType):
+            values[field.name] = F.when(~_blank(v), v)
             continue
-        if field is None or not field.is_double:
-            typed = F.trim(v).try_cast(INTEGER_TYPES.get(name, "int"))
-            ok = v.rlike(INTEGER_PATTERN) & typed.isNotNull()
-        else:
-            typed = F.trim(v).try_cast("double")
-            ok = v.rlike(DOUBLE_PATTERN)
-        values[name] = F.when(~_blank(v), typed)
-        failures.append(F.when(~_blank(v) & ~ok, F.lit(name)))
+        typed, ok = _typed(v, field.dataType)
+        values[field.name] = F.when(~_blank(v), typed)
+        failures.append(F.when(~_blank(v) & ~ok, F.lit(field.name)))
 
     first_failure = F.try_element_at(F.array_compact(F.array(*failures)), F.lit(1))
+    count_ok = F.size("_fields") == F.lit(len(schema))
     df = df.withColumn("reason", F.when(count_ok, first_failure).otherwise(F.lit("field_count")))
     malformed = F.col("reason").isNotNull()
     return df.select(
@@ -107,26 +112,43 @@ def parse_attribute_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         malformed.alias("malformed"),
         "reason",
-        *[F.when(~malformed, values[c]).cast(_type(c)).alias(c) for c in ATTRIBUTE_COLUMNS],
+        *[F.when(~malformed, values[f.name]).cast(f.dataType).alias(f.name) for f in schema],
+        "line",
     )
 
 
-def _type(name: str) -> str:
-    if name == "person_id":
-        return "bigint"
-    return FIELD_BY_NAME[name].dtype.simpleString()
+def parse_attribute_lines(lines: DataFrame) -> DataFrame:
+    """Lines of study attribute files as typed rows; see ``parse_lines``."""
+    return parse_lines(lines, ATTRIBUTES_SCHEMA)
 
 
-def write_ingest(parsed: DataFrame, good_path: str, quarantine_path: str, lines: DataFrame | None = None) -> None:
-    """Write good rows as a typed table and malformed lines to a quarantine folder.
+def parse_label_lines(lines: DataFrame) -> DataFrame:
+    """Lines of obesity-level label files as typed rows; see ``parse_lines``."""
+    return parse_lines(lines, LABELS_SCHEMA)
+
+
+def write_ingest(parsed: DataFrame, good_path: str, quarantine_path: str) -> None:
+    """Write good rows as a typed table and malformed lines, with their text, to a quarantine folder.
 
     Both are partitioned by file and written with dynamic partition
-    overwrite, so re-ingesting the same files replaces their rows instead of
-    adding them twice.
+    overwrite, so an upload replaces what earlier uploads of the same files
+    left. That overwrite passes over files without rows. Where a file has none
+    now but had some before, one row without a line number takes their place;
+    ``read_ingested`` leaves it out.
     """
-    good = parsed.filter(~F.col("malformed")).drop("malformed", "reason")
-    bad = parsed.filter("malformed").select("file_name", "line_no", "reason")
-    if lines is not None:
-        bad = bad.join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"], "left")
+    good = parsed.filter(~F.col("malformed")).drop("malformed", "reason", "line")
+    bad = parsed.filter("malformed").select("file_name", "line_no", "reason", "line")
+    files = parsed.select("file_name").distinct()
     for df, path in ((good, good_path), (bad, quarantine_path)):
+        if folder_exists(parsed.sparkSession, path):
+            stored = parsed.sparkSession.read.parquet(path).select("file_name").distinct()
+            emptied = files.join(stored, "file_name", "left_semi").join(df, "file_name", "left_anti")
+            # read to the end before the folder that it comes from is written
+            work_dir(parsed.sparkSession)
+            df = df.unionByName(emptied.checkpoint(), allowMissingColumns=True)
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``write_ingest`` left in one of its two folders."""
+    return spark.read.parquet(path).filter(F.col("line_no").isNotNull())

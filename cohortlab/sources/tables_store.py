@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import utc_date
-from cohortlab.operators.intake import check_submissions
+from cohortlab.operators.intake import check_submissions, conform_profiles, repaired_verdicts
 from cohortlab.operators.profiles import current_profiles as _current, profile_history as _history
 from cohortlab.schema import FORM_COLUMNS, SUBMISSIONS_SCHEMA
 from cohortlab.session import work_dir
@@ -67,6 +67,27 @@ def load_submissions(spark: SparkSession, submissions: DataFrame, accepted_path:
     return checked.select("event_id", "person_id", "ts", "accepted", "violations").dropDuplicates(["event_id"])
 
 
+def load_repaired_submissions(spark: SparkSession, submissions: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Repair a batch as the form does, then store accepted and rejected rows, once per event."""
+    checked = _cut(repaired_verdicts(submissions).withColumn("day", utc_date("ts")))
+    append_new_events(spark, checked.filter("accepted").drop("accepted", "violations"), accepted_path)
+    append_new_events(spark, checked.filter(~F.col("accepted")).drop("accepted"), quarantine_path)
+
+
+def load_raw_submissions(spark: SparkSession, raw: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Store a batch of untyped submissions, once per event.
+
+    Accepted rows are stored with typed fields. Rejected ones keep the text
+    they came with, with their violations and the fields that did not convert.
+    """
+    keys = ["event_id", "person_id", "ts"]
+    source = raw.withColumn("source", F.struct(*FORM_COLUMNS))
+    checked = _cut(check_submissions(conform_profiles(source, [*keys, "source"])).withColumn("day", utc_date("ts")))
+    append_new_events(spark, checked.filter("accepted").select(*keys, *FORM_COLUMNS, "day"), accepted_path)
+    rejected = checked.filter(~F.col("accepted")).select(*keys, "source.*", "violations", "cast_failures", "day")
+    append_new_events(spark, rejected, quarantine_path)
+
+
 def _ledger(spark: SparkSession, accepted_path: str) -> DataFrame:
     schema = T.StructType(SUBMISSIONS_SCHEMA.fields + [T.StructField("day", T.DateType(), True)])
     return spark.read.schema(schema).parquet(accepted_path)

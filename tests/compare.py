@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "submissions", "attributes", "attribute_csv", "outcomes", "preferences", "recipes",
     "recipe_ingredients", "wellness", "checkins", "tip_clicks", "plan_texts", "tips",
+    "raw_submissions", "outcome_csv",
 ]
 
 

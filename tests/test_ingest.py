@@ -79,3 +79,27 @@ def test_line_numbers_survive_split_reading(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == n
     assert all(r.line == ("h" if r.line_no == 1 else f"{r.line_no},row\r") for r in got)
+
+
+def test_a_corrected_upload_leaves_no_stale_rows(spark, scratch):
+    # Lines made up for the test: one label file with a bad line, then the mended file.
+    def upload(*levels):
+        lines = ["person_id,obesity_level,recorded_on", *(f"{i},{v},2025-03-0{i}" for i, v in enumerate(levels, 1))]
+        rows = [("a.csv", n, line) for n, line in enumerate(lines, 1)]
+        parsed = csv_ingest.parse_label_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+        csv_ingest.write_ingest(parsed, good, bad)
+        return [csv_ingest.read_ingested(spark, p).count() for p in (good, bad)]
+
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    assert upload("3", "high") == [1, 1]
+    assert csv_ingest.read_ingested(spark, bad).first().line == "2,high,2025-03-02"
+    assert upload("3", "4") == [2, 0]
+    assert upload("3", "4") == [2, 0]
+    assert upload("x", "2.5") == [0, 2]
+
+
+def test_loading_study_files_again_changes_nothing(spark, odd, scratch):
+    attributes, labels = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("attribute_csv", "outcome_csv"))
+    want = sorted(map(str, P.study_files_load(spark, odd).collect()))
+    for _ in range(2):
+        assert sorted(map(str, P.load_study_files(spark, attributes, labels, scratch).collect())) == want

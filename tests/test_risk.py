@@ -112,3 +112,18 @@ def test_person_360_lists_people_seen_only_in_raw_rows(spark):
         empty, outcomes, wellness,
     )
     assert sorted(r.person_id for r in got.collect()) == [5, 6]
+
+
+def test_habit_changes_are_ranked_by_what_they_save(spark, odd):
+    rows = P.habit_change_effect(spark, odd).collect()
+    before = {r.person_id: r.risk_score for r in P.level_model_score(spark, odd).collect()}
+    assert rows and {r.rule_id for r in rows} <= {2, 3, 4, 5, 6}
+    people = {}
+    for r in rows:
+        assert r.risk_before == before[r.person_id] and 0 <= r.risk_after <= 1
+        assert r.reduction == r.risk_before - r.risk_after
+        people.setdefault(r.person_id, []).append((r["rank"], -r.reduction, r.rule_id))
+    for changes in people.values():
+        changes.sort()
+        assert [c[0] for c in changes] == list(range(1, len(changes) + 1))
+        assert [c[1:] for c in changes] == sorted(c[1:] for c in changes)

@@ -30,3 +30,21 @@ def test_upsert_in_batches_equals_batch_result_and_is_rerunnable(spark, odd, scr
     rejected = spark.read.parquet(quar)
     assert accepted.count() == accepted.select("event_id").distinct().count()
     assert accepted.count() + rejected.count() == subs.select("event_id").distinct().count()
+
+
+def test_raw_and_repaired_submissions_are_stored_once(spark, odd, scratch):
+    first_week = F.col("ts") < "2025-01-08"  # tables are stored by day
+    raw = spark.read.parquet(f"{odd}/raw_submissions.parquet").filter(first_week)
+    for name, load, rows in (
+        ("raw", T.load_raw_submissions, raw),
+        ("repaired", T.load_repaired_submissions, P.submissions(spark, odd).filter(first_week)),
+    ):
+        good, bad = os.path.join(scratch, name), os.path.join(scratch, name + "-bad")
+        for _ in range(2):
+            load(spark, rows, good, bad)
+        accepted, rejected = spark.read.parquet(good), spark.read.parquet(bad)
+        assert accepted.count() + rejected.count() == rows.select("event_id").distinct().count()
+        assert dict(accepted.dtypes)["age"] == "int" and rejected.filter(F.size("violations") == 0).isEmpty()
+    kept = spark.read.parquet(os.path.join(scratch, "raw-bad")).select("event_id", "age", "height")
+    assert dict(kept.dtypes)["age"] == "string"
+    assert kept.exceptAll(raw.select("event_id", "age", "height").distinct()).isEmpty()
