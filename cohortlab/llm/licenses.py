@@ -116,17 +116,25 @@ def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _places(text: Column, pattern: Column) -> Column:
-    """Where a pattern's matches start and end, in words from 0; overlapping ones too."""
+def _matches(text: Column, pattern: Column) -> Column:
+    """What a pattern matches at each word where it does, overlapping ones too; each with the blank after it."""
+    return F.regexp_extract_all(text, F.concat(F.lit("(?<= )(?=((?:"), pattern, F.lit(") ))")), F.lit(1))
+
+
+def _places(text: Column, pattern: Column, matches: Column) -> Column:
+    """Where ``matches``, at least one, start and end, in words from 0.
+
+    The text is cut wherever one starts. A match may reach over the next cut, so its length is its own, not its piece's.
+    """
     pieces = F.split(text, F.concat(F.lit("(?<= )(?=(?:"), pattern, F.lit(") )")))
 
-    def add(state: Column, piece: Column) -> Column:
-        size = _blanks(F.regexp_extract_all(piece, F.concat(F.lit("^(?:"), pattern, F.lit(") ")), F.lit(0))[0])
-        place = F.struct(state["at"].alias("start"), (state["at"] + size).alias("end"))
-        return F.struct((state["at"] + _blanks(piece)).alias("at"), F.array_append(state["found"], place).alias("found"))
+    def add(state: Column, item: Column) -> Column:
+        place = F.struct(state["at"].alias("start"), (state["at"] + item["size"]).alias("end"))
+        return F.struct((state["at"] + item["step"]).alias("at"), F.array_append(state["found"], place).alias("found"))
 
+    sizes = F.zip_with(matches, F.slice(pieces, 2, F.size(matches)), lambda match, piece: F.struct(_blanks(match).alias("size"), _blanks(piece).alias("step")))
     first = F.struct((_blanks(pieces[0]) - 1).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("found"))
-    return F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), first, add, lambda state: state["found"])
+    return F.aggregate(sizes, first, add, lambda state: state["found"])
 
 
 _DETECTION = "struct<start:int,end:int,priority:int,rule:int,name:string,label:string,suppressed:boolean>"
@@ -186,12 +194,13 @@ def find_licences(docs: DataFrame, signatures: list[Signature], text: str = "tex
         F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({'|'.join(keywords)})(?= )"), F.lit(1))).alias("_keywords"),
     )
     tried = F.filter(rules, lambda rule: F.arrays_overlap(rule["keywords"], F.col("_keywords")))
+    matched = F.transform(tried, lambda rule: F.struct(rule.alias("rule"), _matches(F.col("_words"), rule["pattern"]).alias("matches")))
     found = F.flatten(
         F.transform(
-            tried,
-            lambda rule: F.transform(
-                _places(F.col("_words"), rule["pattern"]),
-                lambda place: F.struct(place["start"], place["end"], *[rule[c] for c in ("priority", "rule", "name", "label")]),
+            F.filter(matched, lambda one: F.size(one["matches"]) > 0),
+            lambda one: F.transform(
+                _places(F.col("_words"), one["rule"]["pattern"], one["matches"]),
+                lambda place: F.struct(place["start"], place["end"], *[one["rule"][c] for c in ("priority", "rule", "name", "label")]),
             ),
         )
     )
