@@ -82,11 +82,12 @@ LICENCES = {
     "elastic-2.0": (r"elastic licen[cs]e(?: v(?:ersion )?2(?: 0)?)?", r"elastic 2 0", "elastic"),
 }
 
-# The ways a licence is stated, strongest first: a machine-readable tag, a grant, the full name, and the short name of
-# a "licence". {name} is either spelling.
+# The ways a licence is stated, strongest first: a machine-readable tag, a grant, a link to a list of licences, the full
+# name, and the short name of a "licence". {name} is either spelling.
 FORMS = {
     "tag": (4, r"spdx license identifier {short}(?: only| or later)?"),
     "grant": (3, r"(?:licensed|released|distributed|published|available|covered|provided) (?:under|by) (?:the )?(?:terms of )?(?:the )?(?:{title}|{short})"),
+    "link": (3, r"(?:opensource org|spdx org|choosealicense com) licenses? {short}"),
     "title": (2, r"(?:{title})"),
     "short": (1, r"{short} licen[cs]e[ds]?"),
 }
@@ -98,13 +99,89 @@ STATEMENTS = (
 )
 
 
+_GNU = r"as published by the free software foundation (?:either )?version"
+_NAMES = r"(?:[^ ]+ ){1,20}"
+
+# Sentences of the licences themselves. Those that several licences share have a lower priority, and a family's label.
+BODIES = (
+    Signature("mit permission", "mit", 3, ("hereby",), r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Signature("free permission", "mit", 2, ("hereby",), r"permission is hereby granted free of charge"),
+    Signature("mit condition", "mit", 2, ("substantial",), r"this permission notice shall be included in all copies or substantial portions of the software"),
+    Signature("boost permission", "bsl-1.0", 3, ("hereby",), r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    Signature("font permission", "ofl-1.1", 3, ("hereby",), r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    Signature("font sale", "ofl-1.1", 3, ("font",), r"neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
+    Signature("isc permission", "isc", 3, ("hereby",), r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    Signature("0bsd permission", "0bsd", 3, ("hereby",), r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software"),
+    Signature("postgresql permission", "postgresql", 3, ("hereby",), r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    Signature("hpnd permission", "hpnd", 3, ("hereby",), r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    Signature("bsd permission", "bsd", 2, ("redistribution",), r"redistribution and use in source and binary forms"),
+    Signature("bsd source", "bsd", 2, ("redistributions",), r"redistributions of source code must retain the (?:above )?copyright notice"),
+    Signature("bsd binary", "bsd", 2, ("redistributions",), r"redistributions in binary form must reproduce the (?:above )?copyright notice"),
+    Signature("bsd endorsement", "bsd-3-clause", 3, ("endorse",), rf"neither the names? of {_NAMES}may be used to endorse or promote products"),
+    Signature("bsd advertising", "bsd-4-clause", 3, ("advertising",), r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    Signature("zlib origin", "zlib", 3, ("misrepresented",), r"the origin of this software must not be misrepresented"),
+    Signature("zlib altered", "zlib", 3, ("plainly",), r"altered source versions must be plainly marked as such"),
+    Signature("unlicense dedication", "unlicense", 3, ("unencumbered",), r"this is free and unencumbered software released into the public domain"),
+    Signature("wtfpl permission", "wtfpl", 3, ("fuck",), r"you just do what the fuck you want to"),
+    Signature("apache copyright grant", "apache-2.0", 3, ("irrevocable",), r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    Signature("gpl-2 preamble", "gpl-2.0", 3, ("freedom",), r"the licenses for most software are designed to take away your freedom to share and change it"),
+    Signature("gpl-3 preamble", "gpl-3.0", 3, ("copyleft",), r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    Signature("agpl preamble", "agpl-3.0", 3, ("copyleft",), r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    Signature("gnu verbatim", "gpl", 2, ("verbatim",), r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    Signature("artistic preamble", "artistic-1.0", 3, ("intent",), r"the intent of this document is to state the conditions under which a package may be copied"),
+    Signature("cc0 waiver", "cc0-1.0", 3, ("waived",), r"waived all copyright and related or neighbou?ring rights"),
+    Signature("cc deed", "creative-commons", 2, ("redistribute",), r"copy and redistribute the material in any medium or format"),
+)
+
+# What files say at their top.
+NOTICES = (
+    Signature("apache notice", "apache-2.0", 3, ("compliance",), r"you may not use this (?:file|work|software) except in compliance with the license"),
+    Signature("apache foundation notice", "apache-2.0", 3, ("asf",), r"licensed to the apache software foundation asf under one or more contributor license agreements"),
+    Signature("gpl-2 notice", "gpl-2.0", 4, ("gnu",), rf"gnu general public license {_GNU} 2"),
+    Signature("gpl-3 notice", "gpl-3.0", 4, ("gnu",), rf"gnu general public license {_GNU} 3"),
+    Signature("lgpl-2 notice", "lgpl-2.1", 4, ("gnu",), rf"gnu (?:lesser|library) general public license {_GNU} 2(?: 1)?"),
+    Signature("lgpl-3 notice", "lgpl-3.0", 4, ("gnu",), rf"gnu lesser general public license {_GNU} 3"),
+    Signature("agpl notice", "agpl-3.0", 4, ("gnu",), rf"gnu affero general public license {_GNU} 3"),
+    Signature("gpl copy", "gpl", 2, ("gnu",), r"you should have received a copy of the gnu general public license"),
+    Signature("lgpl copy", "lgpl", 2, ("gnu",), r"you should have received a copy of the gnu (?:lesser|library) general public license"),
+    Signature("mpl notice", "mpl-2.0", 3, ("mpl",), r"if a copy of the mpl was not distributed with this file"),
+    Signature("bsd file notice", "bsd", 3, ("bsd",), r"governed by a bsd style license"),
+    Signature("mit file notice", "mit", 3, ("mit",), r"governed by an mit style license"),
+)
+
+LINKS = (
+    *[
+        Signature(f"cc {terms} link", f"cc-{terms.replace(' ', '-')}", 3, ("creativecommons",), rf"creativecommons org licenses {terms}(?: [1-4] [05])?")
+        for terms in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
+    ],
+    Signature("cc0 link", "cc0-1.0", 3, ("creativecommons",), r"creativecommons org publicdomain zero(?: 1 0)?"),
+    Signature("public domain link", "public-domain", 3, ("creativecommons",), r"creativecommons org publicdomain mark(?: 1 0)?"),
+    Signature("apache-2 link", "apache-2.0", 3, ("apache",), r"apache org licenses license 2 0"),
+    Signature("apache-1.1 link", "apache-1.1", 3, ("apache",), r"apache org licenses license 1 1"),
+    *[
+        Signature(f"{label} link", label, 3, ("gnu",), rf"gnu org (?:licenses (?:old licenses )?|copyleft ){words}")
+        for label, words in {"gpl-2.0": "gpl 2 0", "gpl-3.0": "gpl 3 0", "lgpl-2.1": "lgpl 2 [01]", "lgpl-3.0": "lgpl 3 0", "agpl-3.0": "agpl(?: 3 0)?", "gfdl-1.3": "fdl(?: 1 [1-3])?", "gpl": "gpl", "lgpl": "(?:lgpl|lesser)"}.items()
+    ],
+    Signature("mpl-2 link", "mpl-2.0", 3, ("mozilla",), r"mozilla org (?:en us )?mpl 2 0"),
+    Signature("mpl-1.1 link", "mpl-1.1", 3, ("mozilla",), r"mozilla org mpl (?:mpl )?1 1"),
+    Signature("epl-1 link", "epl-1.0", 3, ("eclipse",), r"eclipse org (?:legal|org documents) epl (?:v10|1 0)"),
+    Signature("epl-2 link", "epl-2.0", 3, ("eclipse",), r"eclipse org (?:legal|org documents) epl (?:v20|2 0)"),
+    Signature("boost link", "bsl-1.0", 3, ("boost",), r"boost org license 1 0"),
+    Signature("font link", "ofl-1.1", 3, ("ofl",), r"(?:sil org|openfontlicense org) ofl"),
+    Signature("unlicense link", "unlicense", 3, ("unlicense",), r"unlicense org"),
+    Signature("odbl link", "odbl-1.0", 3, ("opendatacommons",), r"opendatacommons org licenses odbl"),
+    Signature("odc-by link", "odc-by-1.0", 3, ("opendatacommons",), r"opendatacommons org licenses by"),
+    Signature("pddl link", "pddl-1.0", 3, ("opendatacommons",), r"opendatacommons org licenses pddl"),
+)
+
+
 def licence_signatures() -> list[Signature]:
-    """Every form of every licence, and some statements without a licence's name."""
+    """Every form of every licence; then sentences of licences, notices, links and statements that need no name."""
     return [
         Signature(f"{label} {form}", label, priority, tuple(words.split()), pattern.format(title=title, short=short))
         for form, (priority, pattern) in FORMS.items()
         for label, (title, short, words) in LICENCES.items()
-    ] + list(STATEMENTS)
+    ] + [*BODIES, *NOTICES, *LINKS, *STATEMENTS]
 
 
 def phrase_signatures(phrases: dict[str, str], priority: int = 2) -> list[Signature]:
@@ -184,14 +261,18 @@ def find_licences(docs: DataFrame, signatures: list[Signature], text: str = "tex
             for i, s in enumerate(signatures)
         ]
     )
-    keywords = sorted({word for s in signatures for word in s.keywords})
+    # by first letter, so that most words are ruled out after a few comparisons
+    initials: dict[str, list[str]] = {}
+    for word in sorted({word for s in signatures for word in s.keywords}):
+        initials.setdefault(word[0], []).append(word[1:])
+    keywords = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in initials.items())
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = docs.select(*keep, F.concat(F.lit(" "), F.trim(F.regexp_replace(lowered, SEPARATORS, " ")), F.lit(" ")).alias("_words"))
     gated = words.select(
         *keep,
         "_words",
         F.when(F.col("_words") == "  ", 0).otherwise(_blanks(F.col("_words")) - 1).cast("long").alias("n_words"),
-        F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({'|'.join(keywords)})(?= )"), F.lit(1))).alias("_keywords"),
+        F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({keywords})(?= )"), F.lit(1))).alias("_keywords"),
     )
     tried = F.filter(rules, lambda rule: F.arrays_overlap(rule["keywords"], F.col("_keywords")))
     matched = F.transform(tried, lambda rule: F.struct(rule.alias("rule"), _matches(F.col("_words"), rule["pattern"]).alias("matches")))
