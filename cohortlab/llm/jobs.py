@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.collocations import find_collocations
+from cohortlab.llm.divergence import audit_sources
 from cohortlab.llm.language import fit_language_model, identify_language
 from cohortlab.llm.licenses import find_licences, licence_signatures, phrase_signatures
 from cohortlab.llm.mixing import mix_sources
@@ -16,6 +18,7 @@ from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.storage import saved, shared_folder
 from cohortlab.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from cohortlab.llm.warc import mark_revisits, read_warc, write_warc
+from cohortlab.llm.windows import concatenate_and_cut
 
 URL_RULES = [
     UrlRule("org", "/", ALLOW),
@@ -120,3 +123,18 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, named after its smallest id."""
     return near_duplicate_classes(stored(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases of two to four words that hold together best."""
+    return find_collocations(stored(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's use of words lies from that of the other sources, and which words set it apart."""
+    return audit_sources(stored(spark, root, "documents"))
+
+
+def windowed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies in windows of 1024 tokens that are cut from one long line."""
+    return concatenate_and_cut(stored(spark, root, "documents"))

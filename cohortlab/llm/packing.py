@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,23 +24,32 @@ SEPARATOR = 0  # the id after each document
 GROUP_PIECES = 25_000  # pieces that are packed together; each group leaves one sequence part-filled at most
 VOCABULARY = "byte_bpe_50k"
 SPECIAL = "<|endoftext|>"
+LONGEST_BLANK = 10_000  # characters of white space in a row
 
 # How this vocabulary cuts a text before merging: contractions, words, numbers, marks, and blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BLANKS = re.compile(r"\s+")
+
 
 @lru_cache(maxsize=2)
 def encoder(folder: str):
     """Text to token ids, as the vocabulary's JSON file defines them.
 
     The same vocabulary stored as ranks is read by a library that encodes several times faster; only texts that spell
-    out the special token need the JSON file's own handling of it.
+    out the special token, or hold runs of blanks that its pattern can't take, need the JSON file's own handling.
     """
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     exact = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
-    return lambda text: exact.encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if SPECIAL in text or (len(text) > LONGEST_BLANK and max(map(len, _BLANKS.findall(text)), default=0) > LONGEST_BLANK):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cut_documents(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_id", text: str = "text", capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
