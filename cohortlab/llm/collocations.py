@@ -16,7 +16,7 @@ from cohortlab.llm.storage import saved
 from cohortlab.llm.words import translation, word_codes
 
 LONGEST = 4
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 16_000_000
 PART_WORDS = 1_000_000  # words of a language whose phrases one task merges, in expectation
 ID_BUCKETS = 256
 STRETCHES = (4096, 64, 1)  # groups of a language that are ranked on their own, round by round
@@ -24,6 +24,10 @@ UNKNOWN_LANGUAGE = "und"
 _TABLE = translation(b"\t", b".,;:!?\n\x0b\x0c\r")
 
 
+def _code_type(words: int) -> str:
+    return "<u2" if words < 1 << 16 else "<i4"
+
+
 def _blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """The corpus as blocks of one language: codes of words, and what the codes stand for with their counts.
 
@@ -50,7 +54,7 @@ def _blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
                     codes, words = word_codes(joined[start:end])
                     if len(words):
                         counts = np.bincount(codes, minlength=len(words) + 1)[1:]
-                        yield record_batch(schema, [[number], [name], [codes.tobytes()], [words.to_pylist()], [counts]])
+                        yield record_batch(schema, [[number], [name], [codes.astype(_code_type(len(words))).tobytes()], [words.to_pylist()], [counts]])
                         number += 1
                     start = end
 
@@ -72,9 +76,9 @@ def _phrase_filters(block: pa.Table, dictionary: pa.Table) -> pa.Table:
     """Counts of a block's phrases of frequent words, as one quotient filter per length and leading bits."""
     schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("part", pa.int64()), ("id_bits", pa.int32()), ("part_bits", pa.int32()), ("filter", pa.binary())])
     rows: list[tuple] = []
-    for lang, codes, id_bits, part_bits in zip(*(block.column(c).to_pylist() for c in ("lang", "codes", "id_bits", "part_bits")), strict=True):
-        codes = np.frombuffer(codes, np.int32)
-        ids = np.zeros(codes.max(initial=0) + 1, np.uint32)
+    for lang, codes, distinct, id_bits, part_bits in zip(*(block.column(c).to_pylist() for c in ("lang", "codes", "distinct", "id_bits", "part_bits")), strict=True):
+        codes = np.frombuffer(codes, _code_type(distinct))
+        ids = np.zeros(distinct + 1, np.uint32)
         ids[dictionary.column("code").to_numpy()] = dictionary.column("id").to_numpy()
         ids = ids[codes]
         whole = ids > 0
@@ -120,7 +124,7 @@ def count_phrases(docs: DataFrame, min_count: int = 30, text: str = "text", lang
     Only frequent words can be part of a frequent phrase. So each block of text gets the ids of its own frequent words,
     counts its phrases by itself, and sends counts on, never phrases one by one.
     """
-    blocks = saved(_blocks(docs, text, lang), "word-blocks")
+    blocks = saved(_blocks(docs, text, lang), "word-blocks").withColumn("distinct", F.size("words"))
     words = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
         "block", "lang", (F.col("pos") + 1).alias("code"), F.col("col.words").alias("word"), F.col("col.counts").alias("n")
     )
@@ -135,7 +139,7 @@ def count_phrases(docs: DataFrame, min_count: int = 30, text: str = "text", lang
     spans = spans.withColumn("parts", F.col("words").cast("long") / PART_WORDS).withColumn("parts", F.col("parts").cast("long"))
     spans = spans.select("lang", log["last"].alias("id_bits"), F.when(F.col("parts") > 0, log["parts"]).otherwise(0).alias("part_bits"))
     coded = words.join(frequent.select("lang", "word", "id"), ["lang", "word"]).select(F.col("block").alias("owner"), "code", "id")
-    texts = blocks.select("block", "lang", "codes").join(spans, "lang")
+    texts = blocks.select("block", "lang", "codes", "distinct").join(spans, "lang")
     filters = texts.groupBy("block").cogroup(coded.groupBy("owner")).applyInArrow(
         _phrase_filters, "lang string, size int, part long, id_bits int, part_bits int, filter binary"
     )

@@ -94,31 +94,42 @@ def _wide(data: memoryview, size: int, bits: int) -> tuple[np.ndarray, memoryvie
     return values.view("<u8").reshape(-1), data[size * width :]
 
 
+def _columns(rest: int, low: int) -> list[int]:
+    """Widths in bits of the stored columns for the two parts of a remainder, which share one column if it can hold both."""
+    return [rest + low] if rest + low <= 64 else [rest, low]
+
+
 def write_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, layout: Layout, part_bits: int) -> bytes:
     """A filter of sorted numbers that share their ``part_bits`` leading bits.
 
-    It has about one quotient for eight entries. A count from 255 on is one byte beside the others and eight at the end.
+    It has about one quotient for eight entries. Most phrases occur once, so a bit says which do; other counts are stored.
     """
     free = layout.high - part_bits
     quotient_bits = min(free, max(0, len(high).bit_length() - 3))
-    rest = np.uint64(free - quotient_bits)
-    quotients = ((high & np.uint64((1 << free) - 1)) >> rest).astype(np.int64)
+    rest = free - quotient_bits
+    quotients = ((high & np.uint64((1 << free) - 1)) >> np.uint64(rest)).astype(np.int64)
     runs = np.bincount(quotients, minlength=1 << quotient_bits)
-    run_bits = max(8, int(runs.max()).bit_length())
-    head = np.array([len(high), quotient_bits, run_bits], "<u8").tobytes()
-    small, large = np.minimum(counts, 255), counts[counts >= 255]
-    body = [_narrow(runs, run_bits), _narrow(high & np.uint64((1 << int(rest)) - 1), int(rest)), _narrow(low, layout.low), _narrow(small, 8), _narrow(large, 64)]
-    return b"".join([head, *body])
+    run_bits, count_bits = (max(8, int(numbers.max()).bit_length()) for numbers in (runs, counts))
+    high = high & np.uint64((1 << rest) - 1)
+    columns = _columns(rest, layout.low)
+    parts = [(high << np.uint64(layout.low)) | low] if len(columns) == 1 else [high, low]
+    head = np.array([len(high), quotient_bits, run_bits, count_bits], "<u8").tobytes()
+    body = [_narrow(part, bits) for part, bits in zip(parts, columns, strict=True)]
+    return b"".join([head, _narrow(runs, run_bits), *body, np.packbits(counts > 1).tobytes(), _narrow(counts[counts > 1], count_bits)])
 
 
 def read_filter(data: bytes, layout: Layout, part: int, part_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The numbers and counts of a filter written for the given leading bits."""
-    size, quotient_bits, run_bits = np.frombuffer(data[:24], "<u8").tolist()
+    size, quotient_bits, run_bits, count_bits = np.frombuffer(data[:32], "<u8").tolist()
     rest = layout.high - part_bits - quotient_bits
-    runs, left = _wide(memoryview(data)[24:], 1 << quotient_bits, run_bits)
-    high, left = _wide(left, size, rest)
-    low, left = _wide(left, size, layout.low)
-    counts, left = _wide(left, size, 8)
-    counts[counts == 255] = np.frombuffer(left, "<u8")
+    runs, left = _wide(memoryview(data)[32:], 1 << quotient_bits, run_bits)
+    parts = []
+    for bits in _columns(rest, layout.low):
+        values, left = _wide(left, size, bits)
+        parts.append(values)
+    high, low = parts if len(parts) == 2 else (parts[0] >> np.uint64(layout.low), parts[0] & np.uint64((1 << layout.low) - 1))
+    often = np.unpackbits(np.frombuffer(left[: -(-size // 8)], np.uint8), count=size).astype(bool)
+    counts = np.ones(size, np.int64)
+    counts[often] = _wide(left[-(-size // 8) :], int(often.sum()), count_bits)[0].astype(np.int64)
     quotients = np.repeat(np.arange(1 << quotient_bits, dtype=np.uint64), runs.astype(np.int64))
-    return high | ((quotients | np.uint64(part << quotient_bits)) << np.uint64(rest)), low, counts.astype(np.int64)
+    return high | ((quotients | np.uint64(part << quotient_bits)) << np.uint64(rest)), low, counts
