@@ -17,7 +17,7 @@ from cohortlab.llm.words import translation, word_codes
 
 LONGEST = 4
 BLOCK_BYTES = 16_000_000
-PART_WORDS = 1_000_000  # words of a language whose phrases one task merges, in expectation
+PART_WORDS = 1_000_000  # words of the largest language whose phrases one task merges, in expectation
 ID_BUCKETS = 256
 STRETCHES = (4096, 64, 1)  # groups of a language that are ranked on their own, round by round
 UNKNOWN_LANGUAGE = "und"
@@ -72,40 +72,43 @@ def _blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return narrow.mapInArrow(run, "block long, lang string, codes binary, words array<string>, counts array<long>")
 
 
-def _phrase_filters(block: pa.Table, dictionary: pa.Table) -> pa.Table:
+def _phrase_filters(id_bits: int, part_bits: int):
     """Counts of a block's phrases of frequent words, as one quotient filter per length and leading bits."""
-    schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("part", pa.int64()), ("id_bits", pa.int32()), ("part_bits", pa.int32()), ("filter", pa.binary())])
-    rows: list[tuple] = []
-    for lang, codes, distinct, id_bits, part_bits in zip(*(block.column(c).to_pylist() for c in ("lang", "codes", "distinct", "id_bits", "part_bits")), strict=True):
-        codes = np.frombuffer(codes, _code_type(distinct))
-        ids = np.zeros(distinct + 1, np.uint32)
-        ids[dictionary.column("code").to_numpy()] = dictionary.column("id").to_numpy()
-        ids = ids[codes]
-        whole = ids > 0
-        for size in range(2, LONGEST + 1):
-            whole = whole[:-1] & (ids[size - 1 :] > 0)
-            if not whole.any():
-                break
-            layout = Layout(size, id_bits)
-            high, low = layout.permuted([ids[place : len(ids) - size + 1 + place][whole] for place in range(size)])
-            high, low, counts = counted(high, low, None, layout.low, layout.high)
-            bits = min(part_bits, layout.high)
-            parts = (high >> np.uint64(layout.high - bits)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(parts, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(parts)], strict=True):
-                own = slice(start, end)
-                rows.append((lang, size, int(parts[start]), id_bits, bits, write_filter(high[own], low[own], counts[own], layout, bits)))
-    return pa.Table.from_batches([record_batch(schema, list(map(list, zip(*rows, strict=True))) or [[]] * len(schema))])
-
-
-def _merged(min_count: int):
+    schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("part", pa.int64()), ("filter", pa.binary())])
+
+    def run(block: pa.Table, dictionary: pa.Table) -> pa.Table:
+        rows: list[tuple] = []
+        for lang, codes, distinct in zip(*(block.column(c).to_pylist() for c in ("lang", "codes", "distinct")), strict=True):
+            ids = np.zeros(distinct + 1, np.uint32)
+            ids[dictionary.column("code").to_numpy()] = dictionary.column("id").to_numpy()
+            ids = ids[np.frombuffer(codes, _code_type(distinct))]
+            whole = ids > 0
+            for size in range(2, LONGEST + 1):
+                whole = whole[:-1] & (ids[size - 1 :] > 0)
+                if not whole.any():
+                    break
+                layout = Layout(size, id_bits)
+                high, low = layout.permuted([ids[place : len(ids) - size + 1 + place][whole] for place in range(size)])
+                high, low, counts = counted(high, low, None, layout.low, layout.high)
+                bits = min(part_bits, layout.high)
+                parts = (high >> np.uint64(layout.high - bits)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(parts, prepend=-1))
+                for start, end in zip(starts, [*starts[1:], len(parts)], strict=True):
+                    own = slice(start, end)
+                    rows.append((lang, size, int(parts[start]), write_filter(high[own], low[own], counts[own], layout, bits)))
+        return pa.Table.from_batches([record_batch(schema, list(map(list, zip(*rows, strict=True))) or [[]] * len(schema))])
+
+    return run
+
+
+def _merged(min_count: int, id_bits: int, part_bits: int):
     """Merge the filters of one part over all blocks, and return its frequent phrases as word ids."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.list_(pa.int64())), ("a", pa.int64())])
 
     def run(group: pa.Table) -> pa.Table:
-        lang, size, part, id_bits, bits = (group.column(c)[0].as_py() for c in ("lang", "size", "part", "id_bits", "part_bits"))
+        lang, size, part = (group.column(c)[0].as_py() for c in ("lang", "size", "part"))
         layout = Layout(size, id_bits)
-        filters = [read_filter(data.as_py(), layout, part, bits) for data in group.column("filter")]
+        filters = [read_filter(data.as_py(), layout, part, min(part_bits, layout.high)) for data in group.column("filter")]
         high, low, counts = counted(*map(np.concatenate, zip(*filters, strict=True)), layout.low, layout.high)
         often = counts >= min_count
         phrases = layout.phrases(high[often], low[often])
@@ -134,16 +137,15 @@ def count_phrases(docs: DataFrame, min_count: int = 30, text: str = "text", lang
     frequent = totals.where(F.col("a") >= min_count).withColumn("bucket", bucket)
     frequent = saved(frequent.select("lang", ((place - 1) * ID_BUCKETS + F.col("bucket") + 1).alias("id"), "word", "a"), "frequent-words")
 
-    spans = frequent.groupBy("lang").agg(F.max("id").alias("last"), F.sum("a").alias("words"))
-    log = {name: F.length(F.bin(name)).cast("int") for name in ("last", "parts")}
-    spans = spans.withColumn("parts", F.col("words").cast("long") / PART_WORDS).withColumn("parts", F.col("parts").cast("long"))
-    spans = spans.select("lang", log["last"].alias("id_bits"), F.when(F.col("parts") > 0, log["parts"]).otherwise(0).alias("part_bits"))
+    spans = frequent.groupBy("lang").agg(F.max("id").alias("last"), F.sum("a").alias("words")).agg(F.max("last"), F.max("words"))
+    last, most_words = spans.first()
+    id_bits, part_bits = int(last or 1).bit_length(), int((most_words or 0) // PART_WORDS).bit_length()
     coded = words.join(frequent.select("lang", "word", "id"), ["lang", "word"]).select(F.col("block").alias("owner"), "code", "id")
-    texts = blocks.select("block", "lang", "codes", "distinct").join(spans, "lang")
+    texts = blocks.select("block", "lang", "codes", "distinct")
     filters = texts.groupBy("block").cogroup(coded.groupBy("owner")).applyInArrow(
-        _phrase_filters, "lang string, size int, part long, id_bits int, part_bits int, filter binary"
+        _phrase_filters(id_bits, part_bits), "lang string, size int, part long, filter binary"
     )
-    phrases = filters.groupBy("lang", "size", "part").applyInArrow(_merged(min_count), "lang string, phrase array<long>, a long")
+    phrases = filters.groupBy("lang", "size", "part").applyInArrow(_merged(min_count, id_bits, part_bits), "lang string, phrase array<long>, a long")
     return totals.groupBy("lang").agg(F.sum("n").alias("n")), frequent, saved(phrases, "frequent-phrases")
 
 
