@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators.cohorts import study_table
 from cohortlab.operators.intake import raw_verdicts
 from cohortlab.plans import sqltext as q
-from cohortlab.schema import ATTRIBUTE_COLUMNS, FIELD_BY_NAME, FORM_COLUMNS, FORM_FIELDS
+from cohortlab.schema import ATTRIBUTE_COLUMNS, ATTRIBUTES_SCHEMA, FIELD_BY_NAME, FORM_COLUMNS, FORM_FIELDS, LABELS_SCHEMA
+from cohortlab.session import read_folder
 from cohortlab.sources import csv_ingest
 from cohortlab.sources.sql_explore import run_question
 from cohortlab.sources.tables import read_table
@@ -49,14 +50,15 @@ def load_study_files(spark: SparkSession, attribute_lines: DataFrame, label_line
     file, so that loading a file again replaces its rows.
     """
     good = []
-    for kind, parsed in (
-        ("attributes", csv_ingest.parse_attribute_lines(attribute_lines)),
-        ("labels", csv_ingest.parse_label_lines(label_lines)),
+    for kind, parsed, schema in (
+        ("attributes", csv_ingest.parse_attribute_lines(attribute_lines), ATTRIBUTES_SCHEMA),
+        ("labels", csv_ingest.parse_label_lines(label_lines), LABELS_SCHEMA),
     ):
         csv_ingest.write_ingest(parsed, f"{folder}/{kind}", f"{folder}/{kind}_quarantine")
-        good.append(csv_ingest.read_ingested(spark, f"{folder}/{kind}"))
-    study_table(*good).write.mode("overwrite").parquet(f"{folder}/study")
-    return spark.read.parquet(f"{folder}/study")
+        good.append(csv_ingest.read_ingested(spark, f"{folder}/{kind}", schema))
+    study = study_table(*good)
+    study.write.mode("overwrite").parquet(f"{folder}/study")
+    return read_folder(spark, f"{folder}/study", study.schema)
 
 
 def raw_submission_intake(spark: SparkSession, root: str) -> DataFrame:

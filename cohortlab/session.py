@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job assumes: UTC calendar, adaptive execution (runtime join
 # selection with measured sizes, skew-join splitting, partition coalescing).
@@ -71,3 +72,10 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows stored at ``path``; none if nothing has been stored there yet, or only empty results."""
+    if folder_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.schema import ATTRIBUTE_COLUMNS, ATTRIBUTES_SCHEMA, LABELS_SCHEMA
-from cohortlab.session import folder_exists, work_dir
+from cohortlab.session import folder_exists, read_folder, work_dir
 
 HEADER = ",".join(ATTRIBUTE_COLUMNS)
 BOM = "\ufeff"
@@ -141,7 +141,7 @@ def write_ingest(parsed: DataFrame, good_path: str, quarantine_path: str) -> Non
     files = parsed.select("file_name").distinct()
     for df, path in ((good, good_path), (bad, quarantine_path)):
         if folder_exists(parsed.sparkSession, path):
-            stored = parsed.sparkSession.read.parquet(path).select("file_name").distinct()
+            stored = read_folder(parsed.sparkSession, path, df.schema).select("file_name").distinct()
             emptied = files.join(stored, "file_name", "left_semi").join(df, "file_name", "left_anti")
             # read to the end before the folder that it comes from is written
             work_dir(parsed.sparkSession)
@@ -149,6 +149,8 @@ def write_ingest(parsed: DataFrame, good_path: str, quarantine_path: str) -> Non
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``write_ingest`` left in one of its two folders."""
-    return spark.read.parquet(path).filter(F.col("line_no").isNotNull())
+def read_ingested(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows that ``write_ingest`` left in one of its two folders: good rows of ``schema``, or else quarantined lines."""
+    columns = schema.fields if schema else [T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())]
+    place = [T.StructField("line_no", T.LongType()), *columns, T.StructField("file_name", T.StringType())]
+    return read_folder(spark, path, T.StructType(place)).filter(F.col("line_no").isNotNull())

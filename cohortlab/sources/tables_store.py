@@ -1,13 +1,13 @@
 """Maintained tables: the accepted-submission ledger, current profiles and history.
 
-The accepted submissions, partitioned by submit day, are the ledger every
-derived table is recomputed from. A load appends only events not already in
-the ledger (checked on the days the batch touches), then recomputes the
-derived rows of exactly the people the batch touches and upserts them into
-tables bucketed by person, rewriting only the buckets those people fall in. Every
-step is a function of the ledger, so rerunning a load, or running it after a
-failure at any point, leaves the same tables; a late, older submission can
-never displace a newer one.
+The accepted submissions are the ledger every derived table is recomputed
+from. It is laid out by a hash bucket of person_id and by quarter of the
+submit day. A load appends only events not already in the ledger, then
+recomputes the derived rows of exactly the people the batch touches and
+upserts them into tables with the same buckets. Only buckets with touched
+people are read and rewritten. Every step is a function of the ledger, so
+rerunning a load, or running it after a failure at any point, leaves the same
+tables; a late, older submission can never displace a newer one.
 
 Rewriting a table that the same job reads is cut from its lineage first with
 ``checkpoint()`` (in the cluster's shared checkpoint folder).
@@ -15,7 +15,10 @@ Rewriting a table that the same job reads is cut from its lineage first with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +26,7 @@ from cohortlab.functions.columns import utc_date
 from cohortlab.operators.intake import check_submissions, conform_profiles, repaired_verdicts
 from cohortlab.operators.profiles import current_profiles as _current, profile_history as _history
 from cohortlab.schema import FORM_COLUMNS, SUBMISSIONS_SCHEMA
-from cohortlab.session import work_dir
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from cohortlab.session import read_folder, work_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -37,20 +34,34 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+PERSON_BUCKETS = 64
+
+
+def person_bucket(buckets: int = PERSON_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int")
+
+
+def _touched(rows: DataFrame, *columns: str) -> Column:
+    """Whether a stored row lies in the same folders as any of ``rows``, as constants that prune folders when planning.
+
+    There are at most as many constants as there are buckets and quarters.
+    """
+    found = rows.agg(*[F.collect_set(c).alias(c) for c in columns]).first()
+    return reduce(and_, [F.col(c).isin(found[c]) for c in columns])
+
+
 def append_new_events(spark: SparkSession, rows: DataFrame, path: str, key: str = "event_id") -> DataFrame:
-    """Append rows whose ``key`` is not yet stored at ``path`` (partitioned by ``day``).
+    """Append rows whose ``key`` is not yet stored at ``path``, laid out by person bucket and quarter.
 
-    Only the stored days the new rows fall on are read (partition pruning),
-    so the check costs the touched days, not the whole table. Returns the rows
+    Copies of an event agree in person and time, so only the folders that
+    the new rows fall in are read, not the whole table. Returns the rows
     actually appended.
     """
-    rows = rows.dropDuplicates([key])
-    if _exists(spark, path):
-        days = rows.select("day").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi").select(key)
-        rows = rows.join(stored, key, "left_anti")
-    fresh = _cut(rows)
-    fresh.write.mode("append").partitionBy("day").parquet(path)
+    quarter = F.trunc(utc_date("ts"), "quarter")
+    rows = _cut(rows.dropDuplicates([key]).withColumn("bucket", person_bucket()).withColumn("quarter", quarter))
+    stored = read_folder(spark, path, rows.schema).where(_touched(rows, "bucket", "quarter")).select(key)
+    fresh = _cut(rows.join(stored, key, "left_anti"))
+    fresh.hint("rebalance", "bucket", "quarter").write.mode("append").partitionBy("bucket", "quarter").parquet(path)
     return fresh
 
 
@@ -60,16 +71,16 @@ def load_submissions(spark: SparkSession, submissions: DataFrame, accepted_path:
     Accepted rows keep all 18 typed fields; rejected rows keep them too, with
     their violations. Returns the batch's distinct verdicts.
     """
-    checked = check_submissions(submissions).withColumn("day", utc_date("ts"))
+    checked = check_submissions(submissions)
     cols = ["event_id", "ts", "received_at", "person_id", *FORM_COLUMNS]
-    append_new_events(spark, checked.filter("accepted").select(*cols, "day"), accepted_path)
-    append_new_events(spark, checked.filter(~F.col("accepted")).select(*cols, "violations", "day"), quarantine_path)
+    append_new_events(spark, checked.filter("accepted").select(*cols), accepted_path)
+    append_new_events(spark, checked.filter(~F.col("accepted")).select(*cols, "violations"), quarantine_path)
     return checked.select("event_id", "person_id", "ts", "accepted", "violations").dropDuplicates(["event_id"])
 
 
 def load_repaired_submissions(spark: SparkSession, submissions: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Repair a batch as the form does, then store accepted and rejected rows, once per event."""
-    checked = _cut(repaired_verdicts(submissions).withColumn("day", utc_date("ts")))
+    checked = _cut(repaired_verdicts(submissions))
     append_new_events(spark, checked.filter("accepted").drop("accepted", "violations"), accepted_path)
     append_new_events(spark, checked.filter(~F.col("accepted")).drop("accepted"), quarantine_path)
 
@@ -82,22 +93,17 @@ def load_raw_submissions(spark: SparkSession, raw: DataFrame, accepted_path: str
     """
     keys = ["event_id", "person_id", "ts"]
     source = raw.withColumn("source", F.struct(*FORM_COLUMNS))
-    checked = _cut(check_submissions(conform_profiles(source, [*keys, "source"])).withColumn("day", utc_date("ts")))
-    append_new_events(spark, checked.filter("accepted").select(*keys, *FORM_COLUMNS, "day"), accepted_path)
-    rejected = checked.filter(~F.col("accepted")).select(*keys, "source.*", "violations", "cast_failures", "day")
+    checked = _cut(check_submissions(conform_profiles(source, [*keys, "source"])))
+    append_new_events(spark, checked.filter("accepted").select(*keys, *FORM_COLUMNS), accepted_path)
+    rejected = checked.filter(~F.col("accepted")).select(*keys, "source.*", "violations", "cast_failures")
     append_new_events(spark, rejected, quarantine_path)
 
 
-def _ledger(spark: SparkSession, accepted_path: str) -> DataFrame:
-    schema = T.StructType(SUBMISSIONS_SCHEMA.fields + [T.StructField("day", T.DateType(), True)])
-    return spark.read.schema(schema).parquet(accepted_path)
-
-
-PERSON_BUCKETS = 64
-
-
-def person_bucket(buckets: int = PERSON_BUCKETS):
-    return F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int")
+def _ledger_of(spark: SparkSession, accepted_path: str, people: DataFrame) -> DataFrame:
+    """All accepted submissions of ``people``, read from their buckets only."""
+    folders = [T.StructField("bucket", T.IntegerType()), T.StructField("quarter", T.DateType())]
+    ledger = read_folder(spark, accepted_path, T.StructType(SUBMISSIONS_SCHEMA.fields + folders))
+    return ledger.where(_touched(people.select(person_bucket().alias("bucket")), "bucket")).join(people, "person_id", "left_semi")
 
 
 def _upsert(spark: SparkSession, path: str, updated: DataFrame, touched: DataFrame, buckets: int = PERSON_BUCKETS) -> DataFrame:
@@ -108,13 +114,8 @@ def _upsert(spark: SparkSession, path: str, updated: DataFrame, touched: DataFra
     partition overwrite); all other buckets are left as they are.
     """
     updated = updated.withColumn("bucket", person_bucket(buckets))
-    if _exists(spark, path):
-        hit = touched.select(person_bucket(buckets).alias("bucket")).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(hit), "bucket", "left_semi")
-        kept = stored.join(touched, "person_id", "left_anti")
-        table = _cut(kept.unionByName(updated))
-    else:
-        table = _cut(updated)
+    stored = read_folder(spark, path, updated.schema).where(_touched(touched.select(person_bucket(buckets).alias("bucket")), "bucket"))
+    table = _cut(stored.join(touched, "person_id", "left_anti").unionByName(updated))
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     return table.drop("bucket")
 
@@ -130,7 +131,7 @@ def merge_current_profiles(
     """Load a batch of submissions and upsert the current profile of every person it touches."""
     load_submissions(spark, submissions, accepted_path, quarantine_path)
     touched = submissions.select("person_id").distinct()
-    ledger = _ledger(spark, accepted_path).join(touched, "person_id", "left_semi")
+    ledger = _ledger_of(spark, accepted_path, touched)
     return _upsert(spark, profiles_path, _current(ledger), touched)
 
 
@@ -144,5 +145,5 @@ def merge_profile_history(
     """
     load_submissions(spark, submissions, accepted_path, quarantine_path)
     touched = submissions.select("person_id").distinct()
-    ledger = _ledger(spark, accepted_path).join(touched, "person_id", "left_semi")
+    ledger = _ledger_of(spark, accepted_path, touched)
     return _upsert(spark, history_path, _history(ledger), touched)

@@ -22,8 +22,8 @@ from cohortlab.operators.intake import check_submissions
 from cohortlab.operators.progress import PLAN_DAYS, valid_checkins
 from cohortlab.operators.tips import ROTATION
 from cohortlab.schema import TABLE_SCHEMAS
-from cohortlab.session import folder_exists
-from cohortlab.streaming.sinks import append_new, batch_folder, keyed_writer, latest_per_key, write_batch
+from cohortlab.session import folder_exists, read_folder
+from cohortlab.streaming.sinks import append_new, batch_folder, keyed_writer, latest_per_key, write_batch, write_keyed
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table (a folder of Parquet files, or one file under ``root``)."""
@@ -65,7 +65,7 @@ def goal_overview_updates(submissions: DataFrame) -> DataFrame:
 
 
 def start_goal_overview(submissions: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    w = goal_overview_updates(submissions).writeStream.outputMode("update").foreachBatch(keyed_writer(sink))
+    w = goal_overview_updates(submissions).writeStream.outputMode("update").foreachBatch(keyed_writer(sink, ["person_id"]))
     return _run(w, checkpoint, trigger)
 
 
@@ -95,7 +95,7 @@ def progress_updates(checkins: DataFrame, days: int = PLAN_DAYS) -> DataFrame:
 
 
 def start_progress(checkins: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    w = progress_updates(checkins).writeStream.outputMode("update").foreachBatch(keyed_writer(sink))
+    w = progress_updates(checkins).writeStream.outputMode("update").foreachBatch(keyed_writer(sink, ["person_id", "track"]))
     return _run(w, checkpoint, trigger)
 
 
@@ -120,7 +120,7 @@ def start_tip_cursor(clicks: DataFrame, sink: str, checkpoint: str, trigger: dic
 
 
 def read_tip_cursor(spark: SparkSession, sink: str, rotation: int = ROTATION) -> DataFrame:
-    counts = spark.read.schema("person_id BIGINT, clicks BIGINT").parquet(os.path.join(sink, "counts"))
+    counts = read_folder(spark, os.path.join(sink, "counts"), "person_id BIGINT, clicks BIGINT")
     counted = counts.groupBy("person_id").agg(F.sum("clicks").alias("clicks"))
     return counted.withColumn("tip_index", F.pmod(F.col("clicks"), F.lit(rotation)).cast("int"))
 
@@ -147,12 +147,9 @@ def start_intake_quarantine(
 
 
 def read_intake_verdicts(spark: SparkSession, accepted_sink: str, quarantine_sink: str) -> DataFrame:
-    cols = ["event_id", "person_id", "ts", "accepted", "violations"]
-    parts = [spark.read.parquet(p).select(*cols) for p in (accepted_sink, quarantine_sink) if folder_exists(spark, p)]
-    out = spark.createDataFrame([], VERDICT_SCHEMA)
-    for part in parts:
-        out = out.unionByName(part)
-    return out
+    accepted, rejected = (read_folder(spark, sink, VERDICT_SCHEMA) for sink in (accepted_sink, quarantine_sink))
+    columns = ["event_id", "person_id", "ts", "accepted", "violations"]
+    return accepted.select(columns).union(rejected.select(columns))
 
 
 # --- hourly counts by event time ----------------------------------------------
@@ -183,7 +180,7 @@ def start_hourly_submissions(submissions: DataFrame, log: str, result: str, chec
         # One file per day folder instead of one per task and day; a busy day is split.
         batch.hint("rebalance", "day_id").write.mode("overwrite").partitionBy("day_id").parquet(batch_folder(log, batch_id))
         touched = batch.select("day_id").distinct()
-        events = batch.sparkSession.read.parquet(log).join(F.broadcast(touched), "day_id", "left_semi")
+        events = read_folder(batch.sparkSession, log, batch.schema).join(F.broadcast(touched), "day_id", "left_semi")
         per_event = events.groupBy("hour_id", "event_id").agg(
             F.max("person_id").alias("person_id"), F.max("rejected").alias("rejected")
         )
@@ -192,7 +189,7 @@ def start_hourly_submissions(submissions: DataFrame, log: str, result: str, chec
             F.count_if("rejected").alias("rejected"),
             F.count_distinct("person_id").alias("people"),
         )
-        write_batch(counts, result, batch_id)
+        write_keyed(counts, result, batch_id, ["hour_id"])
         batch.unpersist()
 
     return _run(slim.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
@@ -220,7 +217,7 @@ def start_checkin_dedup(checkins: DataFrame, sink: str, checkpoint: str, trigger
 
 def read_checkin_feed(spark: SparkSession, sink: str) -> DataFrame:
     schema = TABLE_SCHEMAS["checkins"]
-    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+    return read_folder(spark, sink, schema).select(*schema.fieldNames())
 
 
 # --- risk scoring -------------------------------------------------------------
@@ -238,7 +235,7 @@ def risk_updates(submissions: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def start_risk_scoring(submissions: DataFrame, model: PipelineModel, sink: str, checkpoint: str, trigger: dict | None = None):
-    w = risk_updates(submissions, model).writeStream.outputMode("update").foreachBatch(keyed_writer(sink))
+    w = risk_updates(submissions, model).writeStream.outputMode("update").foreachBatch(keyed_writer(sink, ["person_id"]))
     return _run(w, checkpoint, trigger)
 
 

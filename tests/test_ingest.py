@@ -98,6 +98,16 @@ def test_a_corrected_upload_leaves_no_stale_rows(spark, scratch):
     assert upload("x", "2.5") == [0, 2]
 
 
+def test_a_clean_file_can_be_uploaded_twice(spark, scratch):
+    # Lines made up for the test.
+    lines = [("a.csv", 1, "person_id,obesity_level,recorded_on"), ("a.csv", 2, "7,3,2025-03-01")]
+    parsed = csv_ingest.parse_label_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    for _ in range(2):
+        csv_ingest.write_ingest(parsed, good, bad)
+        assert [csv_ingest.read_ingested(spark, path).count() for path in (good, bad)] == [1, 0]
+
+
 def test_loading_study_files_again_changes_nothing(spark, odd, scratch):
     attributes, labels = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("attribute_csv", "outcome_csv"))
     want = sorted(map(str, P.study_files_load(spark, odd).collect()))

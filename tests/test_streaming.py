@@ -3,7 +3,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.plans import profiles
 from cohortlab.plans import streams as P
+from cohortlab.streaming import sinks
 from cohortlab.streaming import jobs as S
 from tests.compare import assert_same, duck
 
@@ -110,3 +112,27 @@ def test_late_copies_change_nothing(spark, odd, scratch):
         S.start_tip_cursor(S.read_stream(spark, os.path.join(scratch, "in"), "tip_clicks"), cursor, cp2).awaitTermination()
         assert S.read_checkin_feed(spark, feed).count() == checkins.select("event_id").distinct().count()
         assert_same(S.read_tip_cursor(spark, cursor), duck(odd), P.STREAM_TIP_CURSOR_SQL, ["person_id"])
+
+
+@pytest.mark.parametrize("rows", ["none", "accepted"])
+def test_streams_without_rejected_rows(spark, odd, scratch, rows):
+    root = os.path.join(scratch, rows)
+    good = profiles.submission_intake_strict(spark, odd).filter("accepted").orderBy("event_id").limit(20 if rows == "accepted" else 0)
+    few = profiles.submissions(spark, odd).join(good.select("event_id"), "event_id", "left_semi")
+    few.write.parquet(os.path.join(root, "submissions.parquet"))
+    accepted, rejected, log, hours = (os.path.join(root, name) for name in ("accepted", "rejected", "log", "hours"))
+    S.start_intake_quarantine(S.read_stream(spark, root, "submissions"), accepted, rejected, os.path.join(root, "c1")).awaitTermination()
+    S.start_hourly_submissions(S.read_stream(spark, root, "submissions"), log, hours, os.path.join(root, "c2")).awaitTermination()
+    events = few.select("event_id").distinct().count()
+    assert S.read_intake_verdicts(spark, accepted, rejected).filter("accepted").count() == events
+    assert (S.read_hourly(spark, hours).agg(F.sum("submissions")).first()[0] or 0) == events
+
+
+def test_snapshots_hold_the_newest_row_of_each_key(spark, scratch):
+    path, schema = os.path.join(scratch, "log"), "id long, value long"
+    for batch in (0, 1, 2, 3, 3, 4):  # batch 3 is replayed
+        sinks.write_keyed(spark.createDataFrame([(batch % 2, batch), (7, 10 * batch)], schema), path, batch, ["id"], every=2)
+        current = {row.id: row.value for row in sinks.latest_per_key(spark, path, ["id"], schema).collect()}
+        assert current == {7: 10 * batch, batch % 2: batch} | ({1 - batch % 2: batch - 1} if batch else {})
+    plan = sinks.latest_per_key(spark, path, ["id"], schema)._jdf.queryExecution().toString()
+    assert "upto=3" in plan and "> 3)" in plan[plan.index("PartitionFilters") :]

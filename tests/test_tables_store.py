@@ -48,3 +48,24 @@ def test_raw_and_repaired_submissions_are_stored_once(spark, odd, scratch):
     kept = spark.read.parquet(os.path.join(scratch, "raw-bad")).select("event_id", "age", "height")
     assert dict(kept.dtypes)["age"] == "string"
     assert kept.exceptAll(raw.select("event_id", "age", "height").distinct()).isEmpty()
+
+
+def test_batches_without_rejected_rows_can_be_loaded_twice(spark, odd, scratch):
+    good = P.submission_intake_strict(spark, odd).filter("accepted")
+    few = P.submissions(spark, odd).join(good.orderBy("person_id", "event_id").limit(40).select("event_id"), "event_id", "left_semi").checkpoint()
+    accepted, rejected, profiles = (os.path.join(scratch, name) for name in ("accepted", "rejected", "profiles"))
+    for _ in range(2):
+        T.merge_current_profiles(spark, few, accepted, rejected, profiles)
+    assert spark.read.parquet(accepted).count() == few.select("event_id").distinct().count()
+    assert T.read_maintained(spark, profiles).count() == few.select("person_id").distinct().count()
+
+
+def test_a_load_reads_only_the_buckets_it_touches(spark, odd, scratch):
+    rows = P.submissions(spark, odd)
+    accepted, rejected = (os.path.join(scratch, name) for name in ("ledger", "rest"))
+    T.load_submissions(spark, rows, accepted, rejected)
+    one = rows.select("person_id").distinct().orderBy("person_id").limit(1)
+    ledger = T._ledger_of(spark, accepted, one)
+    bucket = one.select(T.person_bucket()).first()[0]
+    plan = ledger._jdf.queryExecution().toString()
+    assert "bucket#" in plan and f" = {bucket})" in plan[plan.index("PartitionFilters") :]
