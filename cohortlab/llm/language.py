@@ -60,12 +60,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Learn one class per non-null value of ``lang``.
 
     The fit reads a seeded sample of about ``train_rows`` texts per language, or all where there are fewer. Texts
-    without a letter teach nothing. Raises ValueError when no labelled text is left, or beyond ``MAX_LANGUAGES`` classes.
+    without a letter teach nothing. Without any labelled text the model knows no language. Raises ValueError beyond
+    ``MAX_LANGUAGES`` classes.
     """
     usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if not 0 < len(sizes) <= MAX_LANGUAGES:
-        raise ValueError(f"{len(sizes)} languages are labelled; the model takes 1 to {MAX_LANGUAGES}")
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    if not sizes:
+        return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
     shares = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, train_rows / n))])
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
     languages = sorted(sizes)
@@ -96,7 +99,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
     """Predict the language of every whole text: id, lang_pred and score, one row per input row.
 
     ``score`` is the posterior probability of the chosen language. A null text or one without a letter is ``und`` with
-    score 0. Ties go to the alphabetically first language. Other columns are ignored.
+    score 0, and so is every text if the model knows no language. Ties go to the alphabetically first language. Other
+    columns are ignored; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     narrow = docs.select(id_column, text)
@@ -107,7 +111,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
             texts = [x or "" for x in part.column(1).to_pylist()]
             known = [i for i, x in enumerate(texts) if _LETTER.search(x)]
             names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            if known:
+            if known and fitted.languages:
                 grams, starts = hashed_ngrams([texts[i] for i in known])
                 # one language at a time keeps the gathered values at one number per n-gram
                 logs = np.stack(

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from cohortlab.llm.collocations import find_collocations
 from cohortlab.llm.divergence import KSquaredTree, audit_sources
+from cohortlab.llm.language import fit_language_model, identify_language
 from cohortlab.llm.packing import encoder
 from cohortlab.llm.quotient import Layout, counted, read_filter, write_filter
 from cohortlab.llm.windows import concatenate_and_cut, joined_windows
@@ -180,3 +181,9 @@ def test_fast_token_ids_equal_those_of_the_vocabulary():
         text = "".join(chance.choices(parts, k=chance.randint(0, 14)))
         assert encode(text) == vocabulary.encode(text, add_special_tokens=False).ids
     assert len(encode("a" + " " * 1_000_000 + "b")) == 1_000_001
+
+
+def test_language_without_labels(spark):
+    unlabelled = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for docs, expected in ((unlabelled, [(1, "und", 0.0), (2, "und", 0.0)]), (unlabelled.limit(0), [])):
+        assert sorted(map(tuple, identify_language(docs, fit_language_model(docs)).collect())) == expected
