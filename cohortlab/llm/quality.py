@@ -41,6 +41,9 @@ BANDS = (
     Band(float("inf"), 1.3, 3.5),
 )
 CHUNK_BAND = Band(CHUNK_BYTES, 1.2, 2.8)
+# Scripts of two or three bytes a letter repeat their lead bytes, so their prose compresses better, or worse where each
+# character is a word. Both limits move apart by this share for every further byte that a text's characters take on average.
+WIDER_PER_BYTE = 0.25
 BAD_CHUNK_SHARE = 0.3  # a text goes when more than this share of its chunks is out of the chunk band
 
 
@@ -72,16 +75,17 @@ class Ratios:
     def ratio(self, data: bytes) -> float:
         return len(data) / len(self.squeeze(data)) if data else 0.0
 
-    def verdict(self, data: bytes) -> tuple[float, float, bool]:
+    def verdict(self, data: bytes, n_chars: int) -> tuple[float, float, bool]:
         """Ratio of the whole, share of chunks out of their band, and whether the text keeps to its limits.
 
         A last chunk of less than half the size counts with the whole text only.
         """
         whole = self.ratio(data)
+        wider = 1 + WIDER_PER_BYTE * (len(data) / max(1, n_chars) - 1)
         band = next(band for band in BANDS if len(data) <= band.up_to)
         chunks = [data[i : i + CHUNK_BYTES] for i in range(0, max(1, len(data) - CHUNK_BYTES // 2), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else []
-        bad = sum(not CHUNK_BAND.low <= self.ratio(chunk) <= CHUNK_BAND.high for chunk in chunks) / max(1, len(chunks))
-        return whole, bad, band.low <= whole <= band.high and bad <= BAD_CHUNK_SHARE
+        bad = sum(not CHUNK_BAND.low / wider <= self.ratio(chunk) <= CHUNK_BAND.high * wider for chunk in chunks) / max(1, len(chunks))
+        return whole, bad, band.low / wider <= whole <= band.high * wider and bad <= BAD_CHUNK_SHARE
 
 
 MEASURES = [
@@ -105,7 +109,7 @@ def measure(text: str, ratios: Ratios) -> tuple:
     n_words = len(words)
     repeats = repeated_words(words)
     failed = n_words < 10 or 100 * repeats > 20 * n_words
-    whole, bad, fits = ratios.verdict(data)
+    whole, bad, fits = ratios.verdict(data, len(text))
     blanks = sum(map(text.count, " \t\n\v\f\r"))
     symbols = len(_SYMBOLS.findall(text))
     return n_words, len(text) - blanks, symbols, repeated_lines(data), repeats, failed, fits and not failed, whole, bad
@@ -115,7 +119,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     """Measure every whole text: id and measures, one row per input row, with the verdict in ``kept``.
 
     Texts of under ten words, or with over a fifth of their words in repeated phrases, fail at once. The others are
-    kept when their compression ratio lies in the band of their length and few of their chunks leave the chunk band.
+    kept when their compression ratio lies in the band of their length and script and few of their chunks leave the chunk band.
     A null or empty text has no words and is not kept. ``carry`` names further columns to hand through.
     """
     narrow = docs.select(id_column, text, *(c for c in carry or [] if c not in (id_column, text)))
