@@ -16,7 +16,6 @@ from cohortlab.operators.wellness import latest_responses
 from cohortlab.plans import sqltext as q
 from cohortlab.plans.cohorts import cleaned_attributes, labelled
 from cohortlab.plans.profiles import current
-from cohortlab.session import folder_exists
 from cohortlab.sources.tables import read_table
 
 MODEL_NAME = "obesity_level"
@@ -24,17 +23,12 @@ MODEL_NAME = "obesity_level"
 
 def train_and_store(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
     model = risk.train(labelled(spark, root))
-    path = risk.model_dir(spark, root, MODEL_NAME)
-    risk.save(model, path)
-    return model, path
+    return model, risk.save(model, risk.model_dir(spark, root, MODEL_NAME))
 
 
 def stored_model(spark: SparkSession, root: str) -> PipelineModel:
     """The stored classifier for these tables; trained and stored first if there is none yet."""
-    path = risk.model_dir(spark, root, MODEL_NAME)
-    if not folder_exists(spark, path):
-        train_and_store(spark, root)
-    return risk.load(path)
+    return risk.load(risk.model_dir(spark, root, MODEL_NAME)) or train_and_store(spark, root)[0]
 
 
 def level_model_train(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +63,11 @@ def level_model_evaluate(spark: SparkSession, root: str, seed: int = risk.DEFAUL
     return risk.evaluate(risk.score(model, data.filter("_holdout")))
 
 
+def level_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How far the classifier's quality per level depends on who it learned from: mean and spread over five folds of people."""
+    return risk.cross_validate(labelled(spark, root))
+
+
 def level_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Study fields ranked by their importance in the stored classifier."""
     ranked = risk.feature_importance(stored_model(spark, root))

@@ -66,11 +66,15 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whichever the cluster uses, and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 

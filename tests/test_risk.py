@@ -127,3 +127,31 @@ def test_habit_changes_are_ranked_by_what_they_save(spark, odd):
         changes.sort()
         assert [c[0] for c in changes] == list(range(1, len(changes) + 1))
         assert [c[1:] for c in changes] == sorted(c[1:] for c in changes)
+
+
+def test_cross_validation_judges_every_person_once(spark, sf001):
+    data = cohorts.labelled(spark, sf001)
+    rows = {r.level: r for r in risk.cross_validate(data, folds=2).collect()}
+    support = {r.obesity_level: r["count"] for r in data.groupBy("obesity_level").count().collect()}
+    assert {level: r.support for level, r in rows.items()} == {level: support.get(level, 0) for level in risk.LEVELS}
+    # the mean and spread of two folds, each judged by a model of the other
+    fold = F.pmod(F.xxhash64("person_id", F.lit(risk.DEFAULT_SEED)), F.lit(2))
+    assert data.groupBy("person_id").agg(F.count_distinct(fold).alias("n")).where("n > 1").isEmpty()
+    parts = [risk.evaluate(risk.score(risk.train(data.where(fold != k)), data.where(fold == k))).first().accuracy for k in (0, 1)]
+    assert rows[0].accuracy_mean == pytest.approx(sum(parts) / 2)
+    assert rows[0].accuracy_sd == pytest.approx(abs(parts[0] - parts[1]) / 2**0.5)
+    with pytest.raises(ValueError):
+        risk.cross_validate(data, folds=1)
+
+
+def test_a_model_counts_once_it_is_written_in_full(spark, sf001, tmp_path):
+    path = str(tmp_path / "models")
+    assert risk.load(path) is None
+    model = P.stored_model(spark, sf001)
+    risk.save(model, path)
+    # a save that died: part of a later version, never published
+    (tmp_path / "models" / "versions" / "00000002-dead" / "metadata").mkdir(parents=True)
+    assert risk.load(path).uid == model.uid
+    newest = risk.save(model.copy(), path)
+    assert newest.split("/")[-1] == max(p.name for p in (tmp_path / "models" / "published").iterdir() if not p.name.startswith("."))
+    assert risk.load(path).stages[-1].featureImportances == model.stages[-1].featureImportances
