@@ -16,6 +16,7 @@ from cohortlab.operators.wellness import latest_responses
 from cohortlab.plans import sqltext as q
 from cohortlab.plans.cohorts import cleaned_attributes, labelled
 from cohortlab.plans.profiles import current
+from cohortlab.session import fresh_subdir
 from cohortlab.sources.tables import read_table
 
 MODEL_NAME = "obesity_level"
@@ -63,9 +64,25 @@ def level_model_evaluate(spark: SparkSession, root: str, seed: int = risk.DEFAUL
     return risk.evaluate(risk.score(model, data.filter("_holdout")))
 
 
-def level_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
-    """How far the classifier's quality per level depends on who it learned from: mean and spread over five folds of people."""
-    return risk.cross_validate(labelled(spark, root))
+def level_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated predictions of the forest ('present') and of boosted trees ('boosted'), one row per model and person.
+
+    The kind that is right more often, the present one on a tie, is trained on all people and stored as the version that
+    scoring jobs load from then on. Each kind's precision and recall per level, as mean and spread over the folds, are
+    stored in the folder ``quality`` beside the versions, under the version's name.
+    """
+    data = labelled(spark, root)
+    kinds = {"present": False, "boosted": True}
+    present, boosted = (risk.cross_predictions(data, kind).select(F.lit(name).alias("model"), "*") for name, kind in kinds.items())
+    folder = fresh_subdir(spark, "model-selection")
+    present.union(boosted).write.parquet(folder)
+    predictions = spark.read.parquet(folder)
+    right = dict(predictions.where("obesity_level = predicted_level").groupBy("model").count().collect())
+    better = max(kinds, key=lambda name: right.get(name, 0))
+    path = risk.model_dir(spark, root, MODEL_NAME)
+    version = risk.save(risk.train(data, boosted=kinds[better]), path)
+    risk.fold_quality(predictions, ("model",)).write.parquet(f"{path}/quality/{version.rsplit('/', 1)[-1]}")
+    return predictions
 
 
 def level_feature_importance(spark: SparkSession, root: str) -> DataFrame:

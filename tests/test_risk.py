@@ -129,19 +129,34 @@ def test_habit_changes_are_ranked_by_what_they_save(spark, odd):
         assert [c[1:] for c in changes] == sorted(c[1:] for c in changes)
 
 
-def test_cross_validation_judges_every_person_once(spark, sf001):
+def test_the_better_kind_of_model_goes_into_service(spark, sf001):
     data = cohorts.labelled(spark, sf001)
-    rows = {r.level: r for r in risk.cross_validate(data, folds=2).collect()}
-    support = {r.obesity_level: r["count"] for r in data.groupBy("obesity_level").count().collect()}
-    assert {level: r.support for level, r in rows.items()} == {level: support.get(level, 0) for level in risk.LEVELS}
-    # the mean and spread of two folds, each judged by a model of the other
-    fold = F.pmod(F.xxhash64("person_id", F.lit(risk.DEFAULT_SEED)), F.lit(2))
-    assert data.groupBy("person_id").agg(F.count_distinct(fold).alias("n")).where("n > 1").isEmpty()
-    parts = [risk.evaluate(risk.score(risk.train(data.where(fold != k)), data.where(fold == k))).first().accuracy for k in (0, 1)]
-    assert rows[0].accuracy_mean == pytest.approx(sum(parts) / 2)
-    assert rows[0].accuracy_sd == pytest.approx(abs(parts[0] - parts[1]) / 2**0.5)
-    with pytest.raises(ValueError):
-        risk.cross_validate(data, folds=1)
+    rows = P.level_model_selection(spark, sf001).collect()
+    truth = {r.person_id: r.obesity_level for r in data.collect()}
+    share = {level: list(truth.values()).count(level) / len(truth) for level in risk.LEVELS}
+    right = {}
+    for kind in ("present", "boosted"):
+        own = [r for r in rows if r.model == kind]
+        assert len(own) == len(truth) and {r.person_id: r.obesity_level for r in own} == truth
+        for r in own:
+            assert sum(r.probabilities) == pytest.approx(1) and min(r.probabilities) >= 0
+            assert r.predicted_level == r.probabilities.index(max(r.probabilities))
+        right[kind] = sum(r.predicted_level == r.obesity_level for r in own) / len(own)
+        assert right[kind] > max(share.values())
+        means = [sum(r.probabilities[level] for r in own) / len(own) for level in risk.LEVELS]
+        assert kind == "present" or means == pytest.approx([share[level] for level in risk.LEVELS], abs=0.05)
+    folds = {kind: {r.person_id: r.fold for r in rows if r.model == kind} for kind in right}
+    assert folds["present"] == folds["boosted"] and set(folds["present"].values()) == {1, 2, 3, 4, 5}
+    served = P.stored_model(spark, sf001)
+    assert (len(served.stages) > 3) == (right["boosted"] > right["present"])
+    assert sum(value for _, value in risk.feature_importance(served)) == pytest.approx(1)
+
+
+def test_quality_is_averaged_over_folds(spark):
+    rows = [(1, 0, 0), (1, 0, 1), (1, 1, 1), (2, 0, 0), (2, 1, 1), (2, 1, 1)]
+    got = {r.level: r for r in risk.fold_quality(spark.createDataFrame(rows, "fold int, obesity_level int, predicted_level int")).collect()}
+    assert (got[0].support, got[0].precision_mean, got[0].precision_sd, got[0].recall_mean) == (3, 1.0, 0.0, 0.75)
+    assert (got[1].support, got[1].precision_mean, got[1].recall_mean, got[1].recall_sd) == (3, 0.75, 1.0, 0.0)
 
 
 def test_a_model_counts_once_it_is_written_in_full(spark, sf001, tmp_path):
@@ -154,4 +169,4 @@ def test_a_model_counts_once_it_is_written_in_full(spark, sf001, tmp_path):
     assert risk.load(path).uid == model.uid
     newest = risk.save(model.copy(), path)
     assert newest.split("/")[-1] == max(p.name for p in (tmp_path / "models" / "published").iterdir() if not p.name.startswith("."))
-    assert risk.load(path).stages[-1].featureImportances == model.stages[-1].featureImportances
+    assert risk.feature_importance(risk.load(path)) == risk.feature_importance(model)
