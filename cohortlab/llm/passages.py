@@ -1,12 +1,12 @@
-"""Removing passages that occur elsewhere, found through automata of recurring phrases.
+"""Removing passages that occur elsewhere, located by automata of the recurring ones.
 
 Documents are dealt into shards. Three passes run over the same shuffled shards:
 
 1. Every window of words picks the phrase in it with the smallest hash. Equal windows pick equal phrases, so a repeated
    window always holds a phrase that was picked twice.
-2. Each shard compiles its recurring phrases into an Aho-Corasick automaton and streams its documents through it.
-   Windows around a located phrase are counted over all shards.
-3. Words in windows counted twice or more are removed.
+2. Windows around such phrases are counted over all shards. Those found twice or more confirm a recurring passage.
+3. Each shard compiles its confirmed passages into an Aho-Corasick automaton, word for word, and streams its documents
+   through it. What the automaton finds is removed.
 
 What shards tell each other are distinct 64-bit hashes, so a passage that a third of all documents share is one number
 per shard. Nothing but hashes meets outside the shards, and texts are shuffled once.
@@ -15,7 +15,7 @@ per shard. Nothing but hashes meets outside the shards, and texts are shuffled o
 from __future__ import annotations
 
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -65,18 +65,31 @@ class _Shard:
         choices = np.lib.stride_tricks.sliding_window_view(phrases, self.window - PHRASE + 1)
         return self.starts + choices.argmin(axis=1)[self.starts]
 
-    def locate(self, places: np.ndarray) -> np.ndarray:
-        """Whether one of the phrases at ``places`` begins at each word, by one pass of an automaton over all text."""
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for place in places.tolist():
-            automaton.add_word(f" {b' '.join(self.words[place : place + PHRASE]).decode()} ")
+    def locate(self, repeated: np.ndarray) -> np.ndarray:
+        """Which words lie in a recurring passage, given where recurring windows begin.
+
+        The windows only tell which passages to look for. An automaton over the shard's passages, word for word, then
+        reads all documents, and its matches decide. Overlapping windows form one passage, so the passages of a
+        document never touch, and the longest match at each place is a whole one.
+        """
+        edges = np.zeros(len(self.words) + 1, np.int64)
+        edges[repeated] += 1
+        np.subtract.at(edges, repeated + self.window, 1)
+        confirmed = (np.cumsum(edges[:-1]) > 0).astype(np.int8)
+        numbers: dict[bytes, int] = {}
+        line = [numbers.setdefault(word, len(numbers) + 1) for word in self.words]
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+        spans = list(pairwise([0, *self.ends.tolist()]))
+        for start, end in spans:
+            turns = np.flatnonzero(np.diff(confirmed[start:end], prepend=0, append=0)) + start
+            for first, stop in turns.reshape(-1, 2).tolist():
+                automaton.add_word(tuple(line[first:stop]))
         automaton.make_automaton()
-        text = b" ".join(self.words).decode()
-        blanks = np.cumsum(np.fromiter(map(len, text.split(" ")), np.int64, len(self.words)) + 1)
-        found = np.fromiter((end for end, _ in automaton.iter(f" {text} ")), np.int64)
-        begins = np.zeros(len(self.words), bool)
-        begins[np.searchsorted(blanks, found) - PHRASE + 1] = True
-        return begins
+        found = np.zeros(len(line), bool)
+        for start, end in spans:
+            for last, length in automaton.iter_long(tuple(line[start:end])) if len(automaton) else ():
+                found[start + last + 1 - length : start + last + 1] = True
+        return found
 
 
 def _held(keys: pa.Table) -> np.ndarray:
@@ -150,21 +163,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
         picks = shard.picks(phrases)
         places = np.unique(picks)
         places = places[_among(phrases[places], _held(recurring))]
-        _, first = np.unique(phrases[places], return_index=True)
-        located = shard.locate(places[first])
-        return _tell(rows["_shard"][0].as_py(), shard.runs(window)[shard.starts[located[picks]]], shards)
+        return _tell(rows["_shard"][0].as_py(), shard.runs(window)[shard.starts[np.isin(picks, places)]], shards)
 
     fields = {field.name: field.dataType.simpleString() for field in dealt.schema}
     columns = ", ".join(f"`{name}` {fields[name]}" for name in named) + ", n_words long, n_removed long"
 
     def remove(rows: pa.Table, recurring: pa.Table) -> pa.Table:
         shard = _Shard(rows[text], window)
-        edges = np.zeros(len(shard.words) + 1, np.int64)
+        covered = np.zeros(len(shard.words), bool)
         if len(recurring) and len(shard.starts):
-            repeated = shard.starts[_among(shard.runs(window)[shard.starts], _held(recurring))]
-            edges[repeated] += 1
-            np.subtract.at(edges, repeated + window, 1)
-        covered = np.cumsum(edges[:-1]) > 0
+            covered = shard.locate(shard.starts[_among(shard.runs(window)[shard.starts], _held(recurring))])
         kept, removed, start = rows[text].to_pylist(), [], 0
         for row, end in enumerate(shard.ends.tolist()):
             gone = covered[start:end]
