@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import bmi, bmi_band, in_range, share
 from cohortlab.operators.intake import clean_attributes, single_row_people
+from cohortlab.operators.quantiles import middle_values
 from cohortlab.schema import FIELD_BY_NAME, MTRANS_ALIASES, STUDY_COLUMNS
 
 # Habits compared with the cohort, each with the range in which a value counts.
@@ -145,7 +146,8 @@ def cohort_stats(df: DataFrame, by: list[str], measures: dict) -> DataFrame:
 
     ``measures`` maps a measure name to the column expression giving its
     value, NULL where the value does not count. Measures are unpivoted into
-    long form so one aggregation serves them all.
+    long form so one aggregation serves them all. Medians are exact, yet no
+    task or buffer holds the distinct values of a cohort.
     """
     stacked = df.select(
         *by,
@@ -153,15 +155,17 @@ def cohort_stats(df: DataFrame, by: list[str], measures: dict) -> DataFrame:
             F.array(*[F.struct(F.lit(name).alias("measure"), expr.cast("double").alias("value")) for name, expr in measures.items()])
         ).alias("_m"),
     ).select(*by, "_m.measure", "_m.value")
-    counted = stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    return counted.groupBy(*by, "measure").agg(
+    counted = stacked.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(F.struct(*by, "measure").alias("cohort"), "value")
+    stats = counted.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         F.min("value").alias("min"),
-        F.median("value").alias("median"),
         F.max("value").alias("max"),
         F.stddev_samp("value").alias("stddev"),
-    ).withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev")))
+    )
+    return stats.join(middle_values(counted, "cohort", "value"), "cohort").select(
+        "cohort.*", "n", "mean", "min", ((F.col("lower") + F.col("upper")) / 2).alias("median"), "max", F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev")
+    )
 
 
 def body_habit_measures() -> dict:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (
+    BMI_BANDS,
     MICROS_PER_HOUR,
+    band_of,
     bmi,
     bmi_band,
     one_decimal,
@@ -82,10 +84,10 @@ def goal_overview(profiles: DataFrame) -> DataFrame:
     )
 
 
-def bmi_bands(profiles: DataFrame) -> DataFrame:
+def bmi_bands(profiles: DataFrame, bands=BMI_BANDS) -> DataFrame:
     """Adult BMI band from unrounded BMI; NULL under 18."""
     b = bmi("weight", "height")
-    return profiles.select("person_id", "age", b.alias("bmi"), bmi_band(b, F.col("age")).alias("band"))
+    return profiles.select("person_id", "age", b.alias("bmi"), band_of(b, bands, F.col("age")).alias("band"))
 
 
 def contradictory_goals(profiles: DataFrame) -> DataFrame:
@@ -284,3 +286,29 @@ def goal_attainment(profiles: DataFrame, tolerance_kg: float = 1.0) -> DataFrame
     return profiles.groupBy("gender", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("people"), F.count_if(near).alias("attained")
     ).withColumn("share", F.col("attained") / F.col("people"))
+
+
+def time_to_goal(submissions: DataFrame) -> DataFrame:
+    """Per goal and day on which someone reaches the desired weight: how many were still on the way, and what share remains.
+
+    A person's first accepted submission sets the goal and the target; people who start at it are left out. Those who
+    have not reached it count as long as they are followed (the Kaplan-Meier estimate). The window runs over counts per
+    day only.
+    """
+    accepted = accepted_submissions(submissions, distinct=False).select("person_id", *ORDER_KEY, "weight", "goal", "desired_weight")
+    first = accepted.groupBy("person_id").agg(F.min_by(F.struct("ts", "weight", "goal", "desired_weight"), F.struct(*ORDER_KEY)).alias("first"))
+    target, start = F.col("first.desired_weight"), F.col("first.weight")
+    there = F.when(start < target, F.col("weight") >= target).otherwise(F.col("weight") <= target)
+    people = accepted.select("person_id", "ts", "weight").join(first.where(start != target), "person_id").groupBy("person_id").agg(
+        F.any_value("first.goal").alias("goal"),
+        F.any_value("first.ts").alias("start"),
+        F.min(F.when(there, F.col("ts"))).alias("reached"),
+        F.max("ts").alias("last"),
+    )
+    day = whole_days_between("start", F.coalesce("reached", "last"))
+    days = people.groupBy("goal", day.alias("day")).agg(F.count(F.lit(1)).alias("people"), F.count("reached").alias("reached"))
+    by_day = Window.partitionBy("goal").orderBy("day")
+    at_risk = F.sum("people").over(Window.partitionBy("goal").orderBy(F.desc("day")))
+    steps = days.withColumn("at_risk", at_risk).where("reached > 0")
+    remaining = F.product(1 - F.col("reached") / F.col("at_risk")).over(by_day)
+    return steps.select("goal", "day", "at_risk", "reached", remaining.alias("remaining"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import in_range, share, stress_tier, whole_days_between
+from cohortlab.functions.columns import STRESS_TIERS, band_of, in_range, share, whole_days_between
 
 # Survey factors and the ranges in which an answer counts.
 FACTORS: dict[str, tuple[int, int]] = {
@@ -27,7 +27,7 @@ def factor_ok(name: str) -> Column:
     return in_range(name, lo, hi)
 
 
-def latest_responses(wellness: DataFrame) -> DataFrame:
+def latest_responses(wellness: DataFrame, tiers=STRESS_TIERS) -> DataFrame:
     """Each person's latest response with a stress rating, its tier and response count."""
     key = F.struct("ts", "response_id")
     rated = F.when(F.col("stress").isNotNull(), key)
@@ -41,7 +41,7 @@ def latest_responses(wellness: DataFrame) -> DataFrame:
         "r.social_support",
         "r.relaxation_min",
         F.col("r.stress").alias("latest_stress"),
-        stress_tier("r.stress").alias("tier"),
+        band_of(F.col("r.stress"), tiers).alias("tier"),
         "responses",
     )
 

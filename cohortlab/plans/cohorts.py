@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts as ops
+from cohortlab.operators import release
 from cohortlab.operators.intake import clean_attributes, conflicting_rows
 from cohortlab.plans import sqltext as q
 from cohortlab.plans.profiles import current
@@ -236,3 +237,25 @@ d AS (SELECT field, bin_start, category, abs(sum(part)) AS gap FROM (SELECT * FR
 SELECT field, (SELECT count(*) FROM labelled) AS study_people, (SELECT count(*) FROM current_profiles) AS live_people,
        sum(gap) / 2 AS drift FROM d GROUP BY field
 """
+
+
+def study_data_release(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled study data without ids, coarse enough that nobody can be singled out by body measures."""
+    return release.release(labelled(spark, root))
+
+
+def _release_sql() -> str:
+    coarse = ", ".join(f"CASE WHEN {q.in_range(m)} THEN CAST({{0}} * floor({m} / {{0}}) AS INTEGER) END AS {m}_from" for m in release.MEASURES)
+    steps, left = [], "labelled"
+    for detail, width in enumerate([*release.WIDTHS, None], start=1):
+        starts = coarse.format(width) if width else ", ".join(f"CAST(NULL AS INTEGER) AS {m}_from" for m in release.MEASURES)
+        alike = f"OVER (PARTITION BY gender, {', '.join(release.STARTS)})"
+        steps.append(f"""c{detail} AS (SELECT *, {detail} AS detail, {starts} FROM {left}),
+d{detail} AS (SELECT *, count(*) {alike} >= 10 AND min(obesity_level) {alike} < max(obesity_level) {alike} AS safe FROM c{detail}),
+l{detail} AS (SELECT * EXCLUDE (detail, safe, {', '.join(release.STARTS)}) FROM d{detail} WHERE NOT safe)""")
+        left = f"l{detail}"
+    parts = " UNION ALL ".join(f"SELECT {', '.join(release.RELEASED_COLUMNS)} FROM d{d} WHERE safe" for d in range(1, len(release.WIDTHS) + 2))
+    return f"WITH {q.LABELLED_CTES}, {', '.join(steps)} {parts}"
+
+
+STUDY_DATA_RELEASE_SQL = _release_sql()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.operators import intake, profiles as ops
 from cohortlab.plans import sqltext as q
 from cohortlab.schema import FIELD_BY_NAME, FORM_COLUMNS, FORM_FIELDS, ZERO_AS_MISSING_FIELDS
+from cohortlab.sources.rule_tables import current_rules
 from cohortlab.sources.tables import read_table
 
 FORM = ", ".join(FORM_COLUMNS)
@@ -195,7 +196,7 @@ def write_goal_overview_report(spark: SparkSession, root: str, out_dir: str) ->
 
 def bmi_band_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Adult BMI band of each current profile."""
-    return ops.bmi_bands(current(spark, root))
+    return ops.bmi_bands(current(spark, root), current_rules(spark, "band"))
 
 
 BMI_BAND_ASSIGNMENT_SQL = f"""
@@ -335,3 +336,21 @@ SELECT gender, CAST(10 * floor(age / 10) AS INTEGER) AS age_band, count(*) AS pe
        count(*) FILTER (WHERE abs(weight - desired_weight) <= 1.0) / count(*) AS share
 FROM current_profiles GROUP BY ALL
 """
+
+
+def time_to_goal(spark: SparkSession, root: str) -> DataFrame:
+    """How long people take to reach their desired weight, per goal, those still on the way included."""
+    return ops.time_to_goal(submissions(spark, root))
+
+
+TIME_TO_GOAL_SQL = f"""
+WITH {_ACCEPTED_CTES},
+f AS (SELECT person_id, arg_min(struct_pack(ts, weight, goal, desired_weight), (ts, event_id)) AS f FROM accepted GROUP BY person_id),
+p AS (SELECT person_id, f.goal AS goal, f.ts AS t0,
+      min(ts) FILTER (WHERE (weight - f.desired_weight) * sign(f.weight - f.desired_weight) <= 0) AS hit, max(ts) AS t1
+      FROM accepted JOIN f USING (person_id) WHERE f.weight <> f.desired_weight GROUP BY ALL),
+d AS (SELECT goal, CAST((epoch_us(coalesce(hit, t1)) - epoch_us(t0)) // 86400000000 AS INTEGER) AS day, hit IS NOT NULL AS hit FROM p),
+r AS (SELECT goal, day, (SELECT count(*) FROM d x WHERE x.goal = g.goal AND x.day >= g.day) AS at_risk, count(*) AS reached
+      FROM d g WHERE hit GROUP BY goal, day)
+SELECT goal, day, at_risk, reached, product(1 - reached / at_risk) OVER (PARTITION BY goal ORDER BY day) AS remaining FROM r
+"""

@@ -6,17 +6,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import bmi, bmi_band
+from cohortlab.functions.columns import band_of, bmi
 from cohortlab.operators import advice, people, risk
 from cohortlab.operators.cohorts import age_band, current_labels
 from cohortlab.operators.intake import single_row_people
 from cohortlab.operators.profiles import body_metrics
 from cohortlab.operators.progress import box_states, progress_summary
+from cohortlab.operators.rule_changes import rule_changes, with_bounds, with_start
 from cohortlab.operators.wellness import latest_responses
 from cohortlab.plans import sqltext as q
 from cohortlab.plans.cohorts import cleaned_attributes, labelled
 from cohortlab.plans.profiles import current
 from cohortlab.session import fresh_subdir
+from cohortlab.sources.rule_tables import DEFAULT_RULES, checked_rules, current_rules
 from cohortlab.sources.tables import read_table
 
 MODEL_NAME = "obesity_level"
@@ -100,7 +102,24 @@ def lifestyle_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def habit_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The three most important pieces of advice per current profile."""
-    return advice.recommendations(current(spark, root))
+    return advice.recommendations(current(spark, root), current_rules(spark, "advice"))
+
+
+def rule_change_preview(spark: SparkSession, root: str, edited: dict[str, tuple[tuple, ...]] | None = None) -> DataFrame:
+    """Whose BMI band, stress tier or advice an edit of the rule tables would change, before it is published.
+
+    ``edited`` has the new rules by kind: ``band``, ``tier`` or ``advice``. By default overweight begins at a BMI of 23,
+    high stress at 60, and more activity is advised below 3 times a week.
+    """
+    stored = {kind: current_rules(spark, kind) for kind in DEFAULT_RULES}
+    if edited is None:
+        edited = {
+            "band": with_start(stored["band"], "overweight", 23.0),
+            "tier": with_start(stored["tier"], "high", 60.0),
+            "advice": with_bounds(stored["advice"], 2, None, 3.0),
+        }
+    checked = {kind: checked_rules(kind, rules) for kind, rules in edited.items()}
+    return rule_changes(current(spark, root), latest_responses(read_table(spark, root, "wellness")), stored, stored | checked)
 
 
 def risk_assessment(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +130,8 @@ def risk_assessment(spark: SparkSession, root: str) -> DataFrame:
     """
     profiles = current(spark, root)
     b = bmi("weight", "height")
-    enriched = profiles.withColumn("bmi", b).withColumn("band", bmi_band(b, F.col("age"))).withColumn(
-        "advice", advice.advice_list()
+    enriched = profiles.withColumn("bmi", b).withColumn("band", band_of(b, current_rules(spark, "band"), F.col("age"))).withColumn(
+        "advice", advice.advice_list(current_rules(spark, "advice"))
     )
     scored = risk.score(stored_model(spark, root), enriched.drop("bmi").withColumn("_bmi", b))
     return scored.select(
@@ -204,3 +223,20 @@ FROM ids LEFT JOIN current_profiles c USING (person_id) LEFT JOIN labels l USING
 LEFT JOIN preferences p USING (person_id) LEFT JOIN st USING (person_id) LEFT JOIN prog USING (person_id)
 LEFT JOIN chk USING (person_id)
 """
+
+
+def _told_sql(rules) -> str:
+    return f"""(SELECT person_id, string_agg(advice, ',' ORDER BY priority, rule_id) AS told FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY priority, rule_id) AS n FROM ({' UNION ALL '.join(map(_rule_sql, rules))}))
+  WHERE n <= 3 GROUP BY person_id)"""
+
+
+RULE_CHANGE_PREVIEW_SQL = f"""
+WITH {q.CURRENT_CTES},
+b AS (SELECT person_id, {q.bmi()} AS bmi FROM current_profiles WHERE age >= 18),
+s AS (SELECT person_id, arg_max(stress, (ts, response_id)) FILTER (WHERE stress IS NOT NULL) AS stress FROM wellness GROUP BY person_id)
+SELECT person_id, 'band' AS kind, 'normal' AS before, 'overweight' AS after FROM b WHERE bmi >= 23 AND bmi < 25
+UNION ALL SELECT person_id, 'tier', 'medium', 'high' FROM s WHERE stress BETWEEN 60 AND 64
+UNION ALL SELECT person_id, 'advice', x.told, y.told FROM {_told_sql(advice.RULES)} x
+  FULL JOIN {_told_sql(with_bounds(advice.RULES, 2, None, 3.0))} y USING (person_id) WHERE x.told IS DISTINCT FROM y.told
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import wellness as ops
+from cohortlab.sources.rule_tables import current_rules
 from cohortlab.sources.tables import read_table
 
 
@@ -12,9 +13,13 @@ def _wellness(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "wellness")
 
 
+def latest(spark: SparkSession, root: str) -> DataFrame:
+    return ops.latest_responses(_wellness(spark, root), current_rules(spark, "tier"))
+
+
 def latest_wellness_response(spark: SparkSession, root: str) -> DataFrame:
     """Each person's latest rated survey answers and stress tier."""
-    return ops.latest_responses(_wellness(spark, root))
+    return latest(spark, root)
 
 
 def stress_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +34,7 @@ def stress_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def stress_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     """People per stress tier by latest survey, with the tier's factor means."""
-    return ops.tier_distribution(ops.latest_responses(_wellness(spark, root)))
+    return ops.tier_distribution(latest(spark, root))
 
 
 def stress_trend_per_person(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +44,7 @@ def stress_trend_per_person(spark: SparkSession, root: str) -> DataFrame:
 
 def wellness_program(spark: SparkSession, root: str) -> DataFrame:
     """A seven-day stress and habit program per person, chosen by stress tier."""
-    return ops.wellness_program(ops.latest_responses(_wellness(spark, root)))
+    return ops.wellness_program(latest(spark, root))
 
 
 def write_wellness_program(spark: SparkSession, root: str, out_path: str) -> None:
@@ -139,9 +144,9 @@ def stress_vs_progress(spark: SparkSession, root: str) -> DataFrame:
     """Mean program completion per track by latest stress tier."""
     from cohortlab.operators.progress import box_states, progress_summary
 
-    latest = ops.latest_responses(_wellness(spark, root))
+    responses = latest(spark, root)
     progress = progress_summary(box_states(read_table(spark, root, "checkins")))
-    return ops.progress_by_stress_tier(latest, progress)
+    return ops.progress_by_stress_tier(responses, progress)
 
 
 STRESS_VS_PROGRESS_SQL = f"""
