@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.session import fresh_subdir
 from cohortlab.streaming import jobs as S
+from cohortlab.streaming import uploads
 
 
 def _dirs(spark: SparkSession, name: str, *subs: str) -> list[str]:
@@ -73,6 +74,13 @@ def stream_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
     return S.read_risk(spark, sink)
 
 
+def stream_study_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled study table, kept current as attribute and label files are uploaded."""
+    sink, cp = _dirs(spark, "stream_study_uploads", "sink", "checkpoint")
+    uploads.start_study_uploads(*[S.read_stream(spark, root, table) for table in ("attribute_csv", "outcome_csv")], sink, cp).awaitTermination()
+    return uploads.read_study(spark, sink)
+
+
 # --- reference SQL: the final state each stream must reach ----------------------
 
 def _sql():
