@@ -3,7 +3,8 @@
 Per-person "latest" and "first" are reductions (``max_by``/``min_by`` over a
 ``(ts, event_id)`` key) rather than sorted windows: they combine on the map
 side, so the shared kiosk account costs no more than anyone else. History
-needs neighbouring rows and uses the bucketed helpers of ``sequences``.
+needs neighbouring rows; for the busiest accounts it uses the bucketed helpers
+of ``sequences``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from cohortlab.operators.sequences import hour_bucket, with_neighbours
 from cohortlab.schema import FORM_COLUMNS
 
 ORDER_KEY = ("ts", "event_id")
+BUSY = 100_000  # rows of one person that a task can put in order at ease
 
 
 def latest_by_person(df: DataFrame, columns: list[str], count_name: str | None = None) -> DataFrame:
@@ -219,20 +221,31 @@ def profile_defaults(submissions: DataFrame, zero_as_missing: bool = False) -> D
     return fill_defaults(events, zero_as_missing=zero_as_missing)
 
 
-def profile_history(submissions: DataFrame) -> DataFrame:
+def profile_history(submissions: DataFrame, busy: int = BUSY) -> DataFrame:
     """Versions of each person's profile as validity intervals (type-2 history).
 
     A version starts at an accepted submission whose 18 fields differ from the
-    person's previous accepted one; consecutive identical submissions merge
-    into the earlier version. ``valid_to`` is the next version's start.
+    person's previous accepted one; consecutive identical submissions, re-sent
+    copies among them, merge into the earlier version. ``valid_to`` is the next
+    version's start.
+
+    Rows are shuffled once, by person. Only accounts with more than ``busy``
+    rows, too many for one task, are put in order by time buckets.
     """
-    acc = accepted_submissions(submissions)
-    bucket = hour_bucket("ts")
-    with_prev = with_neighbours(acc, "person_id", list(ORDER_KEY), bucket, FORM_COLUMNS, prev="_prev", next_=None)
-    changed = F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.struct(*FORM_COLUMNS))
-    versions = with_prev.filter(changed).drop("_prev")
-    with_next = with_neighbours(versions, "person_id", list(ORDER_KEY), hour_bucket("ts"), ["ts"], prev=None, next_="_next")
-    return with_next.select(
+    accepted = accepted_submissions(submissions, distinct=False).drop("received_at").dropna(subset=["person_id", "ts"])
+    crowded = F.broadcast(accepted.groupBy("person_id").count().where(F.col("count") > busy).select("person_id"))
+    own = Window.partitionBy("person_id").orderBy(*ORDER_KEY)
+    form = F.struct(*FORM_COLUMNS)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(form)).drop("_prev")
+
+    few = changed(accepted.join(crowded, "person_id", "left_anti").withColumn("_prev", F.lag(form).over(own)))
+    few = few.withColumn("_next", F.lead(F.struct("ts")).over(own))
+    many = accepted.join(crowded, "person_id", "left_semi")
+    many = changed(with_neighbours(many, "person_id", list(ORDER_KEY), hour_bucket("ts"), FORM_COLUMNS, prev="_prev", next_=None))
+    many = with_neighbours(many, "person_id", list(ORDER_KEY), hour_bucket("ts"), ["ts"], prev=None, next_="_next")
+    return few.unionByName(many).select(
         "person_id",
         "event_id",
         F.col("ts").alias("valid_from"),

@@ -88,3 +88,17 @@ def test_conform_records_failed_casts_and_missing_columns(spark):
     assert got[1].age == 31 and got[1].height == 172.5 and got[1].fcvc is None and got[1].goal is None
     assert got[1].cast_failures == ["fcvc"]
     assert got[2].cast_failures == ["age", "height"] and got[2].fcvc == 3
+
+
+def test_history_orders_busy_accounts_alike_and_shuffles_rows_once(spark, odd, capsys):
+    from cohortlab.operators.profiles import profile_history
+    from cohortlab.sources.tables import read_table
+
+    submissions = read_table(spark, odd, "submissions")
+    plain, bucketed = profile_history(submissions), profile_history(submissions, busy=2)
+    assert plain.count() > 0
+    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+    ordinary = profile_history(submissions.where("person_id % 2 = 0"))
+    ordinary.explain("simple")
+    own = capsys.readouterr().out.split("Union")[1].split("BroadcastHashJoin")[0]
+    assert own.count("Exchange") == 1
