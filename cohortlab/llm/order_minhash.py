@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ SIMILARITY = 0.8
 SAMPLED = {4: 4, 19: 7, 118: 8}
 VALUES = 40  # sketch values per number of phrases: two texts of similarity 0.8 agree on none with a chance below 0.001
 FIRST_VALUES = 5  # sketch values by which texts meet before there are classes
-BLOCK = 256  # texts of a bucket that are compared with each other at once
+BLOCK = 256  # texts of a crowded bucket that are compared with as many others at once
 OUTLINE_BITS = 1 << 15
 FILTER_BITS = 1 << 26  # 8 MB when packed
 _WORD = re.compile(r"\w+")
@@ -214,43 +213,45 @@ def _aligned(pairs: DataFrame, phrases: DataFrame) -> DataFrame:
     return both.select("id", "pivot", "phrases", "pivot_phrases").mapInArrow(run, "id long, pivot long")
 
 
-def _small_buckets(members: DataFrame) -> DataFrame:
-    """Members (bucket, id, class) in buckets of at most ``BLOCK`` texts, not all of one class.
+def meeting_groups(members: DataFrame) -> DataFrame:
+    """Groups in which any two texts of a bucket meet that are in different classes and close enough in length.
 
-    A class meets a larger bucket as one text. Buckets that are still larger are split: their texts meet again where they
-    share a further sketch value, and so on. Nearly all pairs of similarity 0.8 share three values or more.
+    ``members`` has bucket, id, class and size (number of phrases). A crowded bucket is dealt into cells of about ``BLOCK``
+    texts, by length and by whether they are of its largest class. Each group, named by bucket, ``one`` and ``other``, has
+    one cell or the two ``side``s of a pair of cells. Cells that can't have a similar pair do not meet: those two steps of
+    length apart, and those of the largest class among themselves.
     """
-    kept = None
-    members = members.withColumn("last", F.col("bucket"))
-    for step in count():
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        members = saved(members.join(sizes.where("low < high").select("bucket", "n"), "bucket"), "members")
-        small, crowded = (members.where(kind).drop("n") for kind in (F.col("n") <= BLOCK, F.col("n") > BLOCK))
-        kept = kept.union(small) if kept else small
-        if crowded.isEmpty():
-            break
-        if step % 2:
-            values = crowded.groupBy("id").agg(F.collect_set("last").alias("values"))
-            further = crowded.join(values, "id").select("bucket", "id", "class", F.explode(F.filter("values", lambda v: v > F.col("last"))).alias("last"))
-            members = further.select(F.xxhash64("bucket", "last").alias("bucket"), "id", "class", "last")
-        else:
-            one = crowded.groupBy("bucket", "class").agg(F.min(F.struct("id", "last")).alias("one"))
-            members = one.select("bucket", "one.id", "class", "one.last")
-    return kept.drop("last")
-
-
-def _pairs_left(members: DataFrame, phrases: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs (id, pivot) of a small bucket's members that are in different classes and may be similar enough."""
+    classes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.sum("n").alias("texts"), F.count("*").alias("classes"), F.max_by("class", F.struct("n", "class")).alias("largest"))
+    members = members.join(mixed.where("classes > 1").drop("classes"), "bucket")
+    crowded = F.col("texts") > BLOCK
+    # a step is slightly more than the ratio of lengths that similar texts can have
+    step = F.when(crowded, F.floor(F.log("size") / float(np.log(1.01 / SIMILARITY)))).otherwise(0)
+    placed = members.select("bucket", "id", "class", step.alias("step"), (crowded & (F.col("class") == F.col("largest"))).alias("main"))
+    placed = saved(placed, "placed")
+    cells = placed.groupBy("bucket", "step", "main").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = placed.join(cells, ["bucket", "step", "main"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    cells = cells.select("bucket", "step", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    cell = F.struct("step", "main", "part")
+    pairs = cells.select("bucket", cell.alias("one")).join(cells.select("bucket", cell.alias("other")), "bucket")
+    pairs = pairs.where("one <= other AND other.step - one.step <= 1 AND NOT (one.main AND other.main)")
+    sides = F.array(F.struct(F.col("one").alias("cell"), F.lit(0).alias("side")), F.struct(F.col("other").alias("cell"), F.lit(1).alias("side")))
+    groups = pairs.select("bucket", "one", "other", F.inline(F.slice(sides, 1, F.when(F.col("one") == F.col("other"), 1).otherwise(2))))
+    return placed.select("bucket", "id", "class", cell.alias("cell")).join(groups, ["bucket", "cell"]).drop("cell")
+
+
+def _pairs_left(groups: DataFrame, phrases: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (id, pivot) of texts that meet in a group, are in different classes and may be similar enough."""
     schema = pa.schema([("id", pa.int64()), ("pivot", pa.int64())])
 
     def run(group: pa.Table) -> pa.Table:
-        sizes, classes, ids = (group.column(name).to_numpy() for name in ("size", "class", "id"))
+        sizes, classes, sides, ids = (group.column(name).to_numpy() for name in ("size", "class", "side", "id"))
         outlines = [np.frombuffer(own, np.uint64) for own in group.column("outline").to_pylist()]
-        pairs = [sorted((ids[one], ids[other])) for one, other in possible_pairs(sizes, outlines, classes, np.zeros_like(ids), nearest)]
+        pairs = [sorted((ids[one], ids[other])) for one, other in possible_pairs(sizes, outlines, classes, sides, nearest)]
         return pa.table([[pair[1] for pair in pairs], [pair[0] for pair in pairs]], schema=schema)
 
-    outlined = members.join(phrases.select("id", "size", "outline"), "id")
-    return outlined.groupBy("bucket").applyInArrow(run, "id long, pivot long").distinct()
+    outlined = groups.join(phrases.select("id", "size", "outline"), "id")
+    return outlined.groupBy("bucket", "one", "other").applyInArrow(run, "id long, pivot long").distinct()
 
 
 def join_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame | None:
@@ -292,9 +293,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     Copies are merged first, so sketches are compared between different texts only. Texts that agree on a sketch value
     form a bucket. First, each text is aligned with the most central one that it meets by a few of its values, which agrees
-    with most other texts; this joins most of what belongs together. From then on classes meet, not texts: each class is
-    in a bucket once. Those that are still apart are held against each other by their outlines, and aligned if these allow
-    it: first the closest texts of any two classes, then all that are left.
+    with most other texts; this joins most of what belongs together. In buckets that still have several classes, all texts of
+    different classes are then held against each other by their outlines, and aligned if these allow it: first the closest
+    texts of any two classes, then all that are left.
     """
     rows = saved(_sketch_texts(docs.where(F.col(id_column).isNotNull()), id_column, text), "sketches")
     texts = saved(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("first"), F.first("sketch").alias("sketch")), "texts")
@@ -315,14 +316,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     met = saved(met, "pairs")
     classes = join_classes(classes, saved(_aligned(met, _phrases_of(docs, met.select("id").union(met.select("pivot")).distinct(), id_column, text)), "links"))
 
-    held = with_classes(sketched).select("id", "class", F.explode("sketch").alias("bucket")).groupBy("bucket", "class").agg(F.min("id").alias("id"))
-    held = saved(held, "buckets")
-    mixed = held.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = saved(held.join(mixed, "bucket").select("bucket", "id"), "mixed-buckets")
+    held = saved(with_classes(sketched).select("id", "class", F.explode("sketch").alias("bucket")), "buckets")
+    mixed = held.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    members = held.join(mixed, "bucket").select("bucket", "id")
     phrases = saved(_phrases_of(docs, members.select("id").distinct(), id_column, text), "phrases")
+    members = saved(members.join(phrases.select("id", "size"), "id"), "mixed-buckets")
     for nearest in (True, False):
-        left = saved(_small_buckets(with_classes(members)), "left")
-        classes = join_classes(classes, saved(_aligned(_pairs_left(left, phrases, nearest), phrases), "links"))
+        groups = meeting_groups(with_classes(members))
+        classes = join_classes(classes, saved(_aligned(_pairs_left(groups, phrases, nearest), phrases), "links"))
     named = rows.select("id", "key").join(texts.select("key", "first"), "key", "left")
     if classes:
         named = named.join(classes.select(F.col("id").alias("first"), "class"), "first", "left")

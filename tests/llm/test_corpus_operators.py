@@ -295,3 +295,33 @@ def test_url_rules_longest_match(spark):
 
 def test_jobs_import_without_a_session():
     subprocess.run([sys.executable, "-c", "import cohortlab.llm.jobs"], check=True)
+
+
+def test_all_texts_of_a_crowded_bucket_meet_those_of_other_classes(spark):
+    from cohortlab.llm.order_minhash import BLOCK, SIMILARITY, meeting_groups
+
+    # one class of many texts, several small ones and single texts, all in one bucket; and a bucket of one class
+    texts = [(i, 0 if i < 2 * BLOCK else i // 3 if i < 3 * BLOCK else i, 20 + i * 7 % 90) for i in range(4 * BLOCK)]
+    rows = [(1, *text) for text in texts] + [(2, i, 0, 50) for i in range(5)]
+    groups = {}
+    for row in meeting_groups(spark.createDataFrame(rows, "bucket long, id long, class long, size long")).collect():
+        groups.setdefault((row.bucket, row.one, row.other), []).append((row.id, row.side))
+    assert {bucket for bucket, _, _ in groups} == {1}
+    met = set()
+    for members in groups.values():
+        sides = len({side for _, side in members})
+        met |= {(a, b) for a, one in members for b, other in members if a < b and (sides == 1 or one != other)}
+    possible = {(a[0], b[0]) for a in texts for b in texts if a[0] < b[0] and a[1] != b[1] and min(a[2], b[2]) >= SIMILARITY * max(a[2], b[2])}
+    assert possible <= met
+
+
+def test_a_class_is_linked_through_any_of_its_texts(spark):
+    from cohortlab.llm.order_minhash import near_duplicate_classes
+
+    # Texts made up for the test: each differs from the one before in a few words, the first and last in many.
+    words = [f"w{i}" for i in range(400)]
+    rows = []
+    for step in range(12):
+        rows.append((100 - step, " ".join([f"x{i}" for i in range(step * 25)] + words[step * 25 :])))
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.class_id for row in classes} == {89}
