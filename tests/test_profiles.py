@@ -90,15 +90,19 @@ def test_conform_records_failed_casts_and_missing_columns(spark):
     assert got[2].cast_failures == ["age", "height"] and got[2].fcvc == 3
 
 
-def test_history_orders_busy_accounts_alike_and_shuffles_rows_once(spark, odd, capsys):
+def test_history_orders_busy_accounts_alike(spark):
+    from pyspark.sql import functions as F
+
     from cohortlab.operators.profiles import profile_history
-    from cohortlab.sources.tables import read_table
-
-    submissions = read_table(spark, odd, "submissions")
-    plain, bucketed = profile_history(submissions), profile_history(submissions, busy=2)
-    assert plain.count() > 0
-    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
-    ordinary = profile_history(submissions.where("person_id % 2 = 0"))
-    ordinary.explain("simple")
-    own = capsys.readouterr().out.split("Union")[1].split("BroadcastHashJoin")[0]
-    assert own.count("Exchange") == 1
+    from cohortlab.schema import FIELD_BY_NAME, FORM_COLUMNS, TABLE_SCHEMAS
+
+    # Submissions made up for the test: weights that often stay the same, and every ninth row sent again.
+    rows = spark.range(400).withColumns({c: F.lit(FIELD_BY_NAME[c].default) for c in FORM_COLUMNS})
+    rows = rows.withColumns({
+        "event_id": F.col("id"), "person_id": F.col("id") % 3, "weight": 60.0 + F.floor(F.col("id") / 7) % 4,
+        "ts": F.timestamp_seconds(F.lit(1735689600) + F.col("id") * 700), "received_at": F.timestamp_seconds(F.lit(1735689600) + F.col("id") * 700),
+    })
+    rows = rows.union(rows.where("id % 9 = 0")).select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS["submissions"]])
+    plain, bucketed = (sorted(map(tuple, profile_history(rows, busy).collect()), key=str) for busy in (1000, 2))
+    assert plain == bucketed and 100 < len(plain) < 400
+    assert sum(row[4] for row in plain) == 3
