@@ -240,6 +240,24 @@ def meeting_groups(members: DataFrame) -> DataFrame:
     return placed.select("bucket", "id", "class", cell.alias("cell")).join(groups, ["bucket", "cell"]).drop("cell")
 
 
+def merged_buckets(members: DataFrame) -> DataFrame:
+    """The members (bucket, id, class, size) with buckets around the same class made one, where this saves comparisons.
+
+    Texts that agree on one sketch value mostly agree on others too, so a large class and what surrounds it fill many
+    buckets with the same texts. Merged, any two of them meet once. Texts that shared a bucket still share one.
+    """
+    classes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("bucket").agg(F.sum("n").alias("texts"), F.max("n").alias("inside"), F.max_by("class", F.struct("n", "class")).alias("around"))
+    buckets = saved(buckets.where("inside < texts"), "buckets-around")
+    apart = buckets.groupBy("around").agg(F.sum(F.col("texts") * (F.col("texts") - F.col("inside"))).alias("apart"))
+    placed = saved(members.join(buckets.select("bucket", "around"), "bucket"), "members-around")
+    joined = placed.select("around", "id", "class", "size").distinct()
+    counts = joined.groupBy("around").agg(F.count("*").alias("texts"), F.count_if(F.col("class") != F.col("around")).alias("outside"))
+    merged = saved(counts.join(apart, "around").where("texts * outside < apart").select("around"), "merged")
+    alone = placed.join(merged, "around", "left_anti").select("bucket", "id", "class", "size")
+    return alone.union(joined.join(merged, "around").select(F.xxhash64("around").alias("bucket"), "id", "class", "size"))
+
+
 def _pairs_left(groups: DataFrame, phrases: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (id, pivot) of texts that meet in a group, are in different classes and may be similar enough."""
     schema = pa.schema([("id", pa.int64()), ("pivot", pa.int64())])
@@ -295,7 +313,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     form a bucket. First, each text is aligned with the most central one that it meets by a few of its values, which agrees
     with most other texts; this joins most of what belongs together. In buckets that still have several classes, all texts of
     different classes are then held against each other by their outlines, and aligned if these allow it: first the closest
-    texts of any two classes, then all that are left.
+    texts of any two classes, then all that are left. Buckets that hold much the same texts are merged for this.
     """
     rows = saved(_sketch_texts(docs.where(F.col(id_column).isNotNull()), id_column, text), "sketches")
     texts = saved(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("first"), F.first("sketch").alias("sketch")), "texts")
@@ -322,7 +340,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     phrases = saved(_phrases_of(docs, members.select("id").distinct(), id_column, text), "phrases")
     members = saved(members.join(phrases.select("id", "size"), "id"), "mixed-buckets")
     for nearest in (True, False):
-        groups = meeting_groups(with_classes(members))
+        groups = meeting_groups(merged_buckets(with_classes(members)))
         classes = join_classes(classes, saved(_aligned(_pairs_left(groups, phrases, nearest), phrases), "links"))
     named = rows.select("id", "key").join(texts.select("key", "first"), "key", "left")
     if classes:

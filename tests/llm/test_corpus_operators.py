@@ -325,3 +325,15 @@ def test_a_class_is_linked_through_any_of_its_texts(spark):
         rows.append((100 - step, " ".join([f"x{i}" for i in range(step * 25)] + words[step * 25 :])))
     classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.class_id for row in classes} == {89}
+
+
+def test_texts_that_share_many_buckets_meet_once(spark):
+    from cohortlab.llm.order_minhash import merged_buckets
+
+    # a large class and single texts around it agree on 30 sketch values; two other texts agree on one
+    around = [(bucket, i, 0 if i < 40 else i, 50) for bucket in range(30) for i in range(60) if (i + bucket) % 5]
+    rows = [*around, (99, 70, 70, 50), (99, 71, 71, 50), (98, 1, 0, 50), (98, 2, 0, 50)]
+    buckets = {}
+    for row in merged_buckets(spark.createDataFrame(rows, "bucket long, id long, class long, size long")).collect():
+        buckets.setdefault(row.bucket, []).append(row.id)
+    assert sorted(map(sorted, buckets.values())) == [list(range(60)), [70, 71]]
