@@ -241,21 +241,22 @@ def meeting_groups(members: DataFrame) -> DataFrame:
 
 
 def merged_buckets(members: DataFrame) -> DataFrame:
-    """The members (bucket, id, class, size) with buckets around the same class made one, where this saves comparisons.
+    """The members (bucket, id, class) with buckets around the same class made one, where this saves comparisons.
 
     Texts that agree on one sketch value mostly agree on others too, so a large class and what surrounds it fill many
-    buckets with the same texts. Merged, any two of them meet once. Texts that shared a bucket still share one.
+    buckets with the same texts. Merged, any two of them meet once. Texts that shared a bucket still share one, unless all
+    texts of that bucket are of one class.
     """
     classes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     buckets = classes.groupBy("bucket").agg(F.sum("n").alias("texts"), F.max("n").alias("inside"), F.max_by("class", F.struct("n", "class")).alias("around"))
     buckets = saved(buckets.where("inside < texts"), "buckets-around")
-    apart = buckets.groupBy("around").agg(F.sum(F.col("texts") * (F.col("texts") - F.col("inside"))).alias("apart"))
+    apart = buckets.groupBy("around").agg(F.sum(F.col("texts") * (F.col("texts") - F.col("inside"))).alias("apart"), F.min("bucket").alias("joint"))
     placed = saved(members.join(buckets.select("bucket", "around"), "bucket"), "members-around")
-    joined = placed.select("around", "id", "class", "size").distinct()
+    joined = saved(placed.select("around", "id", "class").distinct(), "joined")
     counts = joined.groupBy("around").agg(F.count("*").alias("texts"), F.count_if(F.col("class") != F.col("around")).alias("outside"))
-    merged = saved(counts.join(apart, "around").where("texts * outside < apart").select("around"), "merged")
-    alone = placed.join(merged, "around", "left_anti").select("bucket", "id", "class", "size")
-    return alone.union(joined.join(merged, "around").select(F.xxhash64("around").alias("bucket"), "id", "class", "size"))
+    merged = saved(counts.join(apart, "around").where("texts * outside < apart").select("around", "joint"), "merged")
+    alone = placed.join(merged, "around", "left_anti").select("bucket", "id", "class")
+    return alone.union(joined.join(merged, "around").select(F.col("joint").alias("bucket"), "id", "class"))
 
 
 def _pairs_left(groups: DataFrame, phrases: DataFrame, nearest: bool) -> DataFrame:
@@ -336,12 +337,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     held = saved(with_classes(sketched).select("id", "class", F.explode("sketch").alias("bucket")), "buckets")
     mixed = held.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
-    members = held.join(mixed, "bucket").select("bucket", "id")
+    # a text can be in dozens of buckets, so these are merged before anything is looked up for their members
+    members = saved(merged_buckets(saved(held.join(mixed, "bucket"), "mixed-buckets")), "members")
     phrases = saved(_phrases_of(docs, members.select("id").distinct(), id_column, text), "phrases")
-    members = saved(members.join(phrases.select("id", "size"), "id"), "mixed-buckets")
     for nearest in (True, False):
-        groups = meeting_groups(merged_buckets(with_classes(members)))
+        groups = meeting_groups(members.join(phrases.select("id", "size"), "id"))
         classes = join_classes(classes, saved(_aligned(_pairs_left(groups, phrases, nearest), phrases), "links"))
+        if nearest:
+            members = saved(merged_buckets(with_classes(members.drop("class"))), "members")
     named = rows.select("id", "key").join(texts.select("key", "first"), "key", "left")
     if classes:
         named = named.join(classes.select(F.col("id").alias("first"), "class"), "first", "left")

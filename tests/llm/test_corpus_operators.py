@@ -337,3 +337,22 @@ def test_texts_that_share_many_buckets_meet_once(spark):
     for row in merged_buckets(spark.createDataFrame(rows, "bucket long, id long, class long, size long")).collect():
         buckets.setdefault(row.bucket, []).append(row.id)
     assert sorted(map(sorted, buckets.values())) == [list(range(60)), [70, 71]]
+
+
+def test_buckets_merge_again_after_classes_have_joined(spark):
+    from cohortlab.llm.order_minhash import merged_buckets
+
+    def buckets(frame):
+        found = {}
+        for row in frame.collect():
+            found.setdefault(row.bucket, []).append(row.id)
+        return sorted(map(sorted, found.values()))
+
+    # two large classes, each with single texts around it in 20 buckets; then both become one class
+    rows = [(half * 20 + bucket, half * 100 + i, half * 100 + (0 if i < 40 else i)) for half in (0, 1) for bucket in range(20) for i in range(60) if (i + bucket) % 5]
+    merged = merged_buckets(spark.createDataFrame(rows, "bucket long, id long, class long"))
+    assert buckets(merged) == [list(range(60)), list(range(100, 160))]
+    joined = merged.withColumn("class", F.when(F.col("class") == 100, 0).otherwise(F.col("class")))
+    again = buckets(merged_buckets(joined))
+    assert all(any(set(old) <= set(new) for new in again) for old in buckets(merged))
+    assert sum(map(len, again)) == 120
